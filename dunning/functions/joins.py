@@ -30,3 +30,16 @@ def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
         c = left[k].eqNullSafe(r[f"_r_{k}"])
         cond = c if cond is None else cond & c
     return left.join(r, cond, how).drop(*[f"_r_{k}" for k in keys])
+
+
+def single_rows(*frames: DataFrame) -> DataFrame:
+    """Put one-row frames with distinct columns side by side as one row.
+
+    The frames are stacked and each column keeps its only non-NULL value, so
+    no join (and no cartesian product) is planned.
+    """
+    stacked = frames[0]
+    for f in frames[1:]:
+        stacked = stacked.unionByName(f, allowMissingColumns=True)
+    cols = [c for f in frames for c in f.columns]
+    return stacked.agg(*[F.max(c).alias(c) for c in cols])
