@@ -128,3 +128,8 @@ def join_sorted(values: Column, sep: str = ", ") -> Column:
     """Join an array of strings in ascending order; NULL for an empty array."""
     arr = F.array_sort(values)
     return F.when(F.size(arr) > 0, F.array_join(arr, sep))
+
+
+def money_sum(c: ColumnOrName) -> Column:
+    """Sum of an amount that does not depend on row order: added as exact decimals, returned as double."""
+    return F.sum(col(c).cast("decimal(38,10)")).cast("double")

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dunning.functions.columns import (
+    money_sum,
     count_if,
     customer_id,
     day_range,
@@ -223,9 +224,13 @@ def portfolio_context(calls: DataFrame, assignments: DataFrame) -> DataFrame:
 
 
 def call_measurability(calls: DataFrame, debts: DataFrame) -> DataFrame:
-    """``tiene_deuda``: a debt loaded by the call day whose account id equals the customer id, dated that day."""
+    """``tiene_deuda``: a debt loaded by the call day whose account id equals the customer id, dated that day.
+
+    A debt row's first load is the day of its ``creado_el``, which later
+    reloads of the same key do not change.
+    """
     owing = (
-        debts.where(F.col("fecha_proceso") <= F.col("fecha_deuda"))
+        debts.where(F.to_date("creado_el") <= F.col("fecha_deuda"))
         .select(F.col("cod_cuenta").alias("_cl"), F.col("fecha_deuda").alias("fecha_gestion"))
         .distinct()
         .withColumn("tiene_deuda", F.lit(True))
@@ -316,7 +321,7 @@ def monthly_channel_metrics(rows: DataFrame, period: Column | None = None) -> Da
         F.count(F.lit(1)).cast("bigint").alias("gestiones_mes_canal"),
         count_if(F.col("es_compromiso")).alias("compromisos_mes_canal"),
         count_if(F.col("es_contacto_efectivo")).alias("contactos_efectivos_mes_canal"),
-        F.sum(F.coalesce(F.col("monto_compromiso"), F.lit(0.0))).alias("monto_compromisos_mes_canal"),
+        money_sum(F.coalesce(F.col("monto_compromiso"), F.lit(0.0))).alias("monto_compromisos_mes_canal"),
         F.countDistinct("fecha_gestion").cast("bigint").alias("dias_gestionado_canal_mes"),
     )
     d = d.join(totals, g)

@@ -15,7 +15,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from dunning.functions.columns import lit_date
+from dunning.functions.columns import lit_date, money_sum
 
 KEY = ["nro_documento", "fecha_pago"]
 NO_CALL = "SIN_GESTION_PREVIA"
@@ -41,26 +41,42 @@ def select_payments(raw: DataFrame, start: dt.date | None, end: dt.date | None)
         p = p.where(F.col("fecha_pago") >= lit_date(start))
     if end is not None:
         p = p.where(F.col("fecha_pago") <= lit_date(end))
-    return p.groupBy(*KEY).agg(F.sum("monto_cancelado").alias("monto_pagado"))
+    return p.groupBy(*KEY).agg(money_sum("monto_cancelado").alias("monto_pagado"))
 
 
-def payment_context(payments: DataFrame, debts: DataFrame, assignments: DataFrame) -> DataFrame:
+def payment_context(
+    payments: DataFrame, debts: DataFrame, assignments: DataFrame, bounded: bool = False
+) -> DataFrame:
     """Account and latest assignment of each payment's document; payments with none are dropped.
 
-    The latest assignment (then smallest file, then account) is chosen per
-    account first, so the join fans out at most by accounts per document.
+    Unbounded, the latest assignment (then smallest file, then account) is
+    chosen per account first, so the join fans out at most by accounts per
+    document. ``bounded`` restricts each payment to what a daily load of its
+    payment day could see: debt rows first loaded (``creado_el``) and
+    assignments first loaded (``fecha_asignacion``) by then.
     """
-    accounts = debts.select("nro_documento", "cod_cuenta").where(F.col("cod_cuenta").isNotNull()).distinct()
-    latest = assignments.groupBy("cod_cuenta").agg(
-        F.min(
-            F.struct(
-                (-F.unix_date("fecha_asignacion")).alias("o1"), F.col("archivo").alias("o2"),
-                "cod_luna", "tipo_cartera", "servicio", "fecha_vencimiento", "categoria_vencimiento",
-                "archivo", "fecha_asignacion",
-            )
-        ).alias("a")
-    )
-    linked = payments.join(accounts, "nro_documento").join(latest, "cod_cuenta")
+    payload = [
+        "cod_luna", "tipo_cartera", "servicio", "fecha_vencimiento", "categoria_vencimiento", "archivo",
+        "fecha_asignacion",
+    ]
+    rank = [(-F.unix_date("fecha_asignacion")).alias("o1"), F.col("archivo").alias("o2")]
+    if not bounded:
+        accounts = debts.select("nro_documento", "cod_cuenta").where(F.col("cod_cuenta").isNotNull()).distinct()
+        latest = assignments.groupBy("cod_cuenta").agg(F.min(F.struct(*rank, *payload)).alias("a"))
+        linked = payments.join(accounts, "nro_documento").join(latest, "cod_cuenta")
+    else:
+        accounts = (
+            debts.where(F.col("cod_cuenta").isNotNull())
+            .groupBy("nro_documento", "cod_cuenta")
+            .agg(F.min(F.to_date("creado_el")).alias("_loaded"))
+        )
+        asg = assignments.select("cod_cuenta", F.struct(*rank, *payload).alias("a"))
+        linked = (
+            payments.join(accounts, "nro_documento")
+            .where(F.col("_loaded") <= F.col("fecha_pago"))
+            .join(asg, "cod_cuenta")
+            .where(F.col("a.fecha_asignacion") <= F.col("fecha_pago"))
+        )
     pick = linked.groupBy(*KEY, "monto_pagado").agg(
         F.min(F.struct(F.col("a.o1"), F.col("a.o2"), F.col("cod_cuenta").alias("o3"), F.col("a"))).alias("p")
     )
@@ -80,8 +96,8 @@ def payment_context(payments: DataFrame, debts: DataFrame, assignments: DataFram
 def daily_last_calls(calls: DataFrame) -> DataFrame:
     """Each customer's last call of each day: latest time, then BOT before HUMANO, then larger promise.
 
-    Remaining ties go to the promise, later promised day and smaller operator
-    so the pick never depends on row order.
+    Remaining ties go to the promise, the later promised day and the larger
+    operator name, so the pick never depends on row order.
     """
     rank = F.struct(
         F.col("timestamp_gestion").alias("t"),
@@ -177,7 +193,12 @@ def attribute_payments(
     calls: DataFrame,
     start: dt.date | None,
     end: dt.date | None,
+    bounded: bool = False,
 ) -> DataFrame:
-    """Payments of [start, end] with context, attributed call, promise flags, score, category and type."""
-    pay = payment_context(select_payments(raw, start, end), debts, assignments)
+    """Payments of [start, end] with context, attributed call, promise flags, score, category and type.
+
+    ``bounded`` gives each payment only the debts and assignments loaded by
+    its payment day, as a daily load sees them (see ``payment_context``).
+    """
+    pay = payment_context(select_payments(raw, start, end), debts, assignments, bounded)
     return score_payments(attribute_to_calls(pay, calls)).select(*ATTRIBUTED_COLUMNS)

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dunning.functions.columns import (
+    money_sum,
     count_if,
     customer_id,
     day_range,
@@ -64,11 +65,11 @@ def debt_summary(batch: DataFrame, cal: DataFrame, d: dt.date) -> DataFrame:
     has_cal = F.col("fecha_trandeuda").isNotNull()
     stats = batch.agg(
         F.count(F.lit(1)).cast("bigint").alias("total_deudas"),
-        F.sum("monto_exigible").alias("monto_total"),
+        money_sum("monto_exigible").alias("monto_total"),
         count_if(g).alias("deudas_gestionables"),
-        F.sum(F.when(g, F.col("monto_gestionable"))).alias("monto_gestionable_total"),
+        money_sum(F.when(g, F.col("monto_gestionable"))).alias("monto_gestionable_total"),
         count_if(m).alias("deudas_medibles"),
-        F.sum(F.when(m, F.col("monto_medible"))).alias("monto_medible_total"),
+        money_sum(F.when(m, F.col("monto_medible"))).alias("monto_medible_total"),
         count_if(has_cal).alias("_cal"),
         F.countDistinct("cod_cuenta").cast("bigint").alias("cuentas_unicas"),
         F.countDistinct("fecha_deuda").cast("bigint").alias("fechas_archivo"),
@@ -90,10 +91,10 @@ def debt_date_matches(batch: DataFrame) -> DataFrame:
     total = Window.partitionBy()
     g = batch.groupBy(F.col("fecha_deuda").alias("fecha_archivo"), F.col("fecha_trandeuda").alias("fecha_calendario")).agg(
         F.count(F.lit(1)).cast("bigint").alias("total_deudas"),
-        F.round(F.sum("monto_exigible"), 2).alias("monto_total"),
+        F.round(money_sum("monto_exigible"), 2).alias("monto_total"),
         count_if(F.col("es_gestionable")).alias("gestionables"),
         count_if(F.col("es_medible")).alias("medibles"),
-        F.round(F.sum("monto_medible"), 2).alias("monto_medible"),
+        F.round(money_sum("monto_medible"), 2).alias("monto_medible"),
     )
     cal_d = F.col("fecha_calendario")
     # A handful of date pairs per day: the share's denominator is a window over no partition.
@@ -125,8 +126,8 @@ def debt_rule_comparison(batch: DataFrame) -> DataFrame:
         F.count(F.lit(1)).cast("bigint").alias("total_registros"),
         count_if(old).alias("medibles_logica_anterior"),
         count_if(F.col("es_medible")).alias("medibles_logica_actual"),
-        F.sum(F.when(old, amount).otherwise(0.0)).alias("_ant"),
-        F.sum(F.when(F.col("es_medible"), amount).otherwise(0.0)).alias("_act"),
+        money_sum(F.when(old, amount).otherwise(0.0)).alias("_ant"),
+        money_sum(F.when(F.col("es_medible"), amount).otherwise(0.0)).alias("_act"),
     )
     return g.select(
         "estado_calendario", "total_registros", "medibles_logica_anterior", "medibles_logica_actual",
@@ -144,7 +145,7 @@ def debt_coverage_trend(batches: DataFrame) -> DataFrame:
         F.count(F.lit(1)).cast("bigint").alias("total_deudas"),
         count_if(F.col("fecha_trandeuda").isNotNull()).alias("con_calendario"),
         count_if(F.col("es_medible")).alias("medibles"),
-        F.round(F.sum("monto_medible"), 2).alias("monto_medible_total"),
+        F.round(money_sum("monto_medible"), 2).alias("monto_medible_total"),
     )
     return g.select(
         "fecha_proceso", "total_deudas", "con_calendario", pct("con_calendario", "total_deudas").alias("pct_cobertura"),
@@ -181,7 +182,7 @@ def debts_without_calendar(batch: DataFrame) -> DataFrame:
     """Per debt date without a campaign snapshot: debts, amount and their snapshot files."""
     g = batch.where(F.col("fecha_trandeuda").isNull()).groupBy(F.col("fecha_deuda").alias("fecha_deuda_construida")).agg(
         F.count(F.lit(1)).cast("bigint").alias("deudas_afectadas"),
-        F.round(F.sum("monto_exigible"), 2).alias("monto_perdido"),
+        F.round(money_sum("monto_exigible"), 2).alias("monto_perdido"),
         join_sorted(F.collect_set("archivo")).alias("archivos"),
     )
     return g.orderBy(F.desc("deudas_afectadas"), "fecha_deuda_construida")
@@ -244,7 +245,7 @@ def channel_summary(staged: DataFrame) -> DataFrame:
         F.avg("weight_original").alias("weight_promedio"),
         count_if(F.col("es_compromiso")).alias("total_compromisos"),
         count_if(F.col("es_contacto_efectivo")).alias("total_contactos_efectivos"),
-        F.round(F.sum(F.coalesce(F.col("monto_compromiso"), F.lit(0.0))), 2).alias("monto_total_compromisos"),
+        F.round(money_sum(F.coalesce(F.col("monto_compromiso"), F.lit(0.0))), 2).alias("monto_total_compromisos"),
     ).orderBy("canal_origen")
 
 
@@ -257,7 +258,7 @@ def interaction_summary(staged: DataFrame, d: dt.date) -> DataFrame:
         F.countDistinct(F.when(F.col("canal_origen") == "HUMANO", F.col("cod_luna"))).cast("bigint").alias("clientes_humano"),
         count_if(F.col("es_contacto_efectivo")).alias("contactos_efectivos"),
         count_if(F.col("es_compromiso")).alias("compromisos"),
-        F.round(F.sum("monto_compromiso"), 2).alias("monto_compromisos"),
+        F.round(money_sum("monto_compromiso"), 2).alias("monto_compromisos"),
         count_if(F.col("es_gestion_medible")).alias("gestiones_medibles"),
         count_if(F.col("es_primera_gestion_dia")).alias("primeras_gestiones"),
     ).where(F.col("total_gestiones") > 0)
@@ -336,7 +337,7 @@ def operator_ranking(calls: DataFrame) -> DataFrame:
     g = h.groupBy("operador_final", "canal_origen").agg(
         F.count(F.lit(1)).cast("bigint").alias("total_gestiones"),
         count_if(F.col("es_contacto_efectivo")).alias("_c"),
-        F.sum("monto_compromiso").alias("monto_compromisos"),
+        money_sum("monto_compromiso").alias("monto_compromisos"),
     )
     return g.select(
         "operador_final", "canal_origen", "total_gestiones", pct("_c", "total_gestiones").alias("efectividad"),
@@ -435,7 +436,7 @@ def payment_summary(ap: DataFrame) -> DataFrame:
     t, c = F.col("tipo_pago"), F.col("categoria_efectividad")
     a = ap.agg(
         F.count(F.lit(1)).cast("bigint").alias("total_pagos"),
-        F.round(F.sum("monto_pagado"), 2).alias("monto_total_pagado"),
+        F.round(money_sum("monto_pagado"), 2).alias("monto_total_pagado"),
         count_if(t == "PUNTUAL").alias("pagos_puntuales"),
         count_if(t == "TARDIO_PDP").alias("pagos_tardios_pdp"),
         count_if(t == "POST_GESTION").alias("pagos_post_gestion"),
@@ -462,7 +463,7 @@ def payments_by_portfolio(ap: DataFrame) -> DataFrame:
     """Per portfolio type and due category: payments, amount, mean score, high-score count, share with a call."""
     g = ap.where(F.col("cartera").isNotNull()).groupBy("cartera", "categoria_vencimiento").agg(
         F.count(F.lit(1)).cast("bigint").alias("total_pagos"),
-        F.round(F.sum("monto_pagado"), 2).alias("monto_total"),
+        F.round(money_sum("monto_pagado"), 2).alias("monto_total"),
         F.round(F.avg("efectividad_atribucion"), 3).alias("score_promedio"),
         count_if(F.col("categoria_efectividad") == "ALTA").alias("alta_efectividad"),
         count_if(F.col("tiene_gestion_previa")).alias("_g"),
@@ -494,7 +495,7 @@ def payment_lag_histogram(ap: DataFrame) -> DataFrame:
     label, order = lag_bin(F.col("dias_entre_gestion_y_pago"))
     g = ap.groupBy(label.alias("rango_dias"), order.alias("_o")).agg(
         F.count(F.lit(1)).cast("bigint").alias("cantidad_pagos"),
-        F.round(F.sum("monto_pagado"), 2).alias("monto_total"),
+        F.round(money_sum("monto_pagado"), 2).alias("monto_total"),
         F.round(F.avg("efectividad_atribucion"), 3).alias("score_promedio"),
     )
     # Seven bins at most: the share's denominator is a window over no partition.

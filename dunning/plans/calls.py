@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dunning.functions.columns import count_if, week_of_month
+from dunning.functions.columns import count_if, week_of_month, money_sum
 from dunning.operators import calls as G
 from dunning.operators import reports as R
 from dunning.plans.context import Staging
@@ -152,7 +152,7 @@ def reload_interactions_totals(spark: SparkSession, folder: str, d: dt.date = PR
         F.count(F.lit(1)).cast("bigint").alias("gestiones_mes_canal"),
         count_if(F.col("es_compromiso")).alias("compromisos_mes_canal"),
         count_if(F.col("es_contacto_efectivo")).alias("contactos_efectivos_mes_canal"),
-        F.sum(F.coalesce(F.col("monto_compromiso"), F.lit(0.0))).alias("monto_compromisos_mes_canal"),
+        money_sum(F.coalesce(F.col("monto_compromiso"), F.lit(0.0))).alias("monto_compromisos_mes_canal"),
         F.sum("weight_original").alias("weight_original"),
         F.max(F.col("es_compromiso")).alias("es_compromiso"),
         F.max(F.col("es_contacto_efectivo")).alias("es_contacto_efectivo"),

@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dunning.functions.columns import count_if, pct, ratio
+from dunning.functions.columns import count_if, pct, ratio, money_sum
 from dunning.operators import kpis as K
 from dunning.operators import payments as P
 from dunning.operators import reports as R
@@ -56,13 +56,13 @@ def recovery_kpis(spark: SparkSession, folder: str, start: dt.date = PERIOD_STAR
     """
     st = Staging(spark, folder)
     pays = st.attributed_payments(start, end).groupBy(F.col("cartera").alias("tipo_cartera")).agg(
-        F.sum("monto_pagado").alias("monto_pagado"),
+        money_sum("monto_pagado").alias("monto_pagado"),
         F.count(F.lit(1)).cast("bigint").alias("pagos"),
         count_if(F.col("pdp_estaba_vigente")).alias("pagos_pdp_vigente"),
         count_if(F.col("pago_es_puntual")).alias("pagos_puntuales"),
     )
     debts = st.debt_batches(start, end).where(F.col("es_gestionable")).groupBy("tipo_cartera").agg(
-        F.sum("monto_gestionable").alias("monto_gestionable")
+        money_sum("monto_gestionable").alias("monto_gestionable")
     )
     promises = st.call_context(start, end).groupBy("tipo_cartera").agg(
         count_if(F.col("es_compromiso")).alias("compromisos")
@@ -107,7 +107,7 @@ def manageability_report(
     a = asg.groupBy(key(asg).alias("dimension")).agg(F.countDistinct("cod_luna").cast("bigint").alias("clientes_asignados"))
     d = debts.where(F.col("es_medible")).groupBy(key(debts).alias("dimension")).agg(
         F.countDistinct("cod_luna").cast("bigint").alias("clientes_con_deuda"),
-        F.round(F.sum("monto_medible"), 2).alias("monto_medible"),
+        F.round(money_sum("monto_medible"), 2).alias("monto_medible"),
     )
     c = calls.groupBy(key(calls).alias("dimension")).agg(count_if(F.col("es_gestion_medible")).alias("gestiones_medibles"))
     out = a.join(d, "dimension", "full_outer").join(c, "dimension", "full_outer")
@@ -151,11 +151,11 @@ def recovery_forecast(spark: SparkSession, folder: str, as_of: dt.date = AS_OF)
     )
     open_ = prom.where(~settled & ~paid).groupBy("archivo_cartera", "tipo_cartera").agg(
         F.count(F.lit(1)).cast("bigint").alias("promesas_abiertas"),
-        F.sum(F.coalesce("monto_compromiso", F.lit(0.0))).alias("monto_promesas_abiertas"),
+        money_sum(F.coalesce("monto_compromiso", F.lit(0.0))).alias("monto_promesas_abiertas"),
     )
     paid_by = pays.groupBy(
         F.col("id_archivo_asignacion").alias("archivo_cartera"), F.col("cartera").alias("tipo_cartera")
-    ).agg(F.sum("monto_pagado").alias("monto_recuperado"))
+    ).agg(money_sum("monto_pagado").alias("monto_recuperado"))
     out = paid_by.join(open_, ["archivo_cartera", "tipo_cartera"], "full_outer").join(
         F.broadcast(rates), "tipo_cartera", "left"
     )
