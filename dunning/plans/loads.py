@@ -190,10 +190,15 @@ def table_summary(warehouse: Warehouse) -> DataFrame:
     return out
 
 
+def scratch_folder(spark: SparkSession, label: str) -> str:
+    """A new folder name under the session's shared checkpoint folder."""
+    return os.path.join(checkpoint_dir(spark), f"{label}-{uuid.uuid4().hex[:12]}")
+
+
 def scratch_warehouse(spark: SparkSession) -> Warehouse:
     """A fresh warehouse under the session's shared checkpoint folder, with its own catalog database."""
-    tag = uuid.uuid4().hex[:12]
-    return Warehouse(spark, os.path.join(checkpoint_dir(spark), f"warehouse-{tag}"), f"dunning_{tag}")
+    root = scratch_folder(spark, "warehouse")
+    return Warehouse(spark, root, "dunning_" + os.path.basename(root).split("-")[-1])
 
 
 def run_daily_load(
