@@ -108,7 +108,8 @@ def daily_last_calls(calls: DataFrame) -> DataFrame:
         F.lit(0).alias("pad"),
         "canal_origen", "operador_final",
     )
-    best = calls.groupBy("cod_luna", "fecha_gestion").agg(F.max(rank).alias("r"))
+    dated = calls.where(F.col("fecha_gestion").isNotNull())
+    best = dated.groupBy("cod_luna", "fecha_gestion").agg(F.max(rank).alias("r"))
     return best.select(
         "cod_luna",
         F.col("fecha_gestion").alias("_day"),
