@@ -38,6 +38,11 @@ from dunning.sources.tables import ASSIGNMENTS, DEBTS, INTERACTIONS, PAYMENTS, R
 STAGES = ("asignacion", "deudas", "gestiones", "pagos")
 
 
+def _now() -> dt.datetime:
+    """Event time of a run-log row."""
+    return dt.datetime.now()
+
+
 def _params(d: dt.date, mode: str, file_filter: str | None) -> str:
     return json.dumps({"fecha_proceso": d.isoformat(), "modo_ejecucion": mode, "filtro_archivo": file_filter})
 
@@ -88,16 +93,16 @@ class DailyLoad:
         results = []
         for name in stages:
             start = time.time()
-            self.wh.append_log([(self._ts(), name, d, "INICIADO", None, None, f"Inicio carga {name}", params)])
+            self.wh.append_log([(_now(), name, d, "INICIADO", None, None, f"Inicio carga {name}", params)])
             try:
                 stats = self.stage(name, d)
             except Exception as e:
                 secs = round(time.time() - start, 3)
-                self.wh.append_log([(self._ts(), name, d, "ERROR", None, secs, str(e)[:500], params)])
+                self.wh.append_log([(_now(), name, d, "ERROR", None, secs, str(e)[:500], params)])
                 raise
             secs = round(time.time() - start, 3)
             msg = f"Carga {name} completada: {stats['new']} nuevos, {stats['updated']} actualizados"
-            self.wh.append_log([(self._ts(), name, d, "COMPLETADO", stats["processed"], secs, msg, params)])
+            self.wh.append_log([(_now(), name, d, "COMPLETADO", stats["processed"], secs, msg, params)])
             results.append({"stage": name, **stats, "seconds": secs})
         return results
 
@@ -113,7 +118,9 @@ def run_day(
 def pending_stages(warehouse: Warehouse, d: dt.date) -> list[str]:
     """Stages of ``d`` still to run: from the first stage whose latest log row is not COMPLETADO."""
     log = warehouse.read(RUN_LOG).where(F.col("fecha_proceso") == lit_date(d))
-    last = log.groupBy("stage_name").agg(F.max_by("status", "timestamp").alias("status"))
+    # The latest event wins; a start logged in the same instant as its end comes first.
+    order = F.struct("timestamp", (F.col("status") != "INICIADO").alias("ended"))
+    last = log.groupBy("stage_name").agg(F.max_by("status", order).alias("status"))
     done = {r["stage_name"] for r in last.where(F.col("status") == "COMPLETADO").collect()}
     for i, name in enumerate(STAGES):
         if name not in done:
