@@ -5,7 +5,6 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from dunning.operators import assignments as A
 from dunning.operators import debts as D
@@ -110,7 +109,3 @@ def manageable_not_measurable(spark: SparkSession, folder: str, d: dt.date = PRO
 def malformed_debt_files(spark: SparkSession, folder: str, d: dt.date = PROCESS_DAY) -> DataFrame:
     return R.malformed_debt_files(Staging(spark, folder).debt_batch(d))
 
-
-def debt_batches_for(spark: SparkSession, folder: str, start: dt.date, end: dt.date) -> DataFrame:
-    """Every debt batch of [start, end] in one job, tagged with its process date."""
-    return Staging(spark, folder).debt_batches(start, end).where(F.col("fecha_proceso").isNotNull())
