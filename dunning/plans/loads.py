@@ -28,12 +28,13 @@ from pyspark.sql import functions as F
 from dunning.functions.columns import lit_date
 from dunning.functions.lineage import checkpoint_dir
 from dunning.operators import assignments as A
+from dunning.operators import campaigns as C
 from dunning.operators import calls as G
 from dunning.operators import debts as D
 from dunning.operators import payments as P
 from dunning.plans.defaults import LOAD_TS, PROCESS_DAY
 from dunning.sources.feeds import Feeds
-from dunning.sources.tables import ASSIGNMENTS, DEBTS, INTERACTIONS, PAYMENTS, RUN_LOG, Warehouse
+from dunning.sources.tables import ASSIGNMENTS, CALENDAR, DEBTS, INTERACTIONS, PAYMENTS, RUN_LOG, Warehouse
 
 STAGES = ("asignacion", "deudas", "gestiones", "pagos")
 
@@ -85,6 +86,16 @@ class DailyLoad:
             return wh.upsert(PAYMENTS, rows, ts, d)
         raise ValueError(f"unknown stage {name}")
 
+    def detected_files(self, name: str, d: dt.date, file_filter: str | None) -> str | None:
+        """The files a stage found for ``d``, for its log message (a one-row aggregate)."""
+        if name == "asignacion":
+            row = A.detect_assignment_files(self.feeds.calendar, d, file_filter).first()
+        elif name == "deudas":
+            row = D.detect_debt_files(self.feeds.debts, d).first()
+        else:
+            return None
+        return f"Archivos: {row['archivos_detectados']}"
+
     def run(
         self, d: dt.date, stages: Sequence[str] = STAGES, mode: str = "INCREMENTAL", file_filter: str | None = None
     ) -> list[dict]:
@@ -102,6 +113,9 @@ class DailyLoad:
                 raise
             secs = round(time.time() - start, 3)
             msg = f"Carga {name} completada: {stats['new']} nuevos, {stats['updated']} actualizados"
+            detected = self.detected_files(name, d, file_filter)
+            if detected:
+                msg = f"{msg}. {detected}"
             self.wh.append_log([(_now(), name, d, "COMPLETADO", stats["processed"], secs, msg, params)])
             results.append({"stage": name, **stats, "seconds": secs})
         return results
@@ -226,3 +240,29 @@ def backfill_range(
     wh = Warehouse(spark, warehouse_root) if warehouse_root else scratch_warehouse(spark)
     backfill(spark, folder, wh, start, end, load_ts)
     return table_summary(wh)
+
+
+class CalendarTable:
+    """The calendar kept as a table in a warehouse: bulk load, registration, closing and refresh."""
+
+    def __init__(self, warehouse: Warehouse):
+        self.wh = warehouse
+
+    def read(self) -> DataFrame:
+        return self.wh.read(CALENDAR)
+
+    def bulk_load(self, rows: DataFrame, as_of: dt.date, load_ts: dt.datetime) -> dict[str, int]:
+        """Append campaigns with the bulk-load rule set; no duplicate check."""
+        return self.wh.append(CALENDAR, C.bulk_load_calendar(rows, as_of, load_ts))
+
+    def refresh(self, as_of: dt.date, load_ts: dt.datetime, archivo: str | None = None) -> dict[str, int]:
+        """Recompute every campaign (or one) as of ``as_of`` and rewrite the table."""
+        return self.wh.rewrite(CALENDAR, C.refresh_calendar(self.read(), as_of, load_ts, archivo))
+
+    def register(self, rows: DataFrame, as_of: dt.date, load_ts: dt.datetime) -> dict[str, int]:
+        """Append campaigns from their eight input fields and refresh every row."""
+        return self.wh.rewrite(CALENDAR, C.register_campaigns(self.read(), rows, as_of, load_ts).drop("nuevo"))
+
+    def close(self, pattern: str, close_date: dt.date, as_of: dt.date, load_ts: dt.datetime) -> dict[str, int]:
+        """Close the campaigns matching ``pattern`` and refresh every row."""
+        return self.wh.rewrite(CALENDAR, C.close_campaigns(self.read(), pattern, close_date, as_of, load_ts).drop("changed"))
