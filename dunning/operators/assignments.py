@@ -10,11 +10,12 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dunning.functions.columns import join_sorted, lit_date
 from dunning.functions.joins import broadcast_bounded
+from dunning.functions.windows import positions_split
 
 KEY = ["cod_luna", "cod_cuenta", "archivo"]
 
@@ -134,11 +135,12 @@ def assignment_batches(
         "fecha_proceso",
         F.col("r.creado_el").alias("creado_el"),
     )
-    # Accounts of one customer in one file: a small group by construction.
-    w = Window.partitionBy("fecha_proceso", "cod_luna", "archivo").orderBy(
-        F.col("creado_el").asc_nulls_first(), "cod_cuenta"
+    # Numbered per minute of loading plus earlier minutes' counts, so a customer with
+    # a huge number of accounts in one file is still spread over many tasks.
+    out = positions_split(
+        out, ["fecha_proceso", "cod_luna", "archivo"], [F.col("creado_el").asc_nulls_first(), F.col("cod_cuenta")],
+        F.date_trunc("minute", F.col("creado_el").cast("timestamp")), "flag_cliente_unico",
     )
-    out = out.withColumn("flag_cliente_unico", F.row_number().over(w).cast("bigint"))
     return out.select(*STAGED_COLUMNS, "creado_el")
 
 

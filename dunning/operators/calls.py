@@ -29,6 +29,8 @@ from dunning.functions.windows import flag_extreme, positions_ranged, positions_
 CHANNELS = ["BOT", "HUMANO"]
 KEY = ["cod_luna", "archivo_cartera", "fecha_gestion", "canal_origen", "secuencia_gestion"]
 NO_CAMPAIGN = "SIN_CARTERA"
+# Calls per block when a customer's day is split for running sums.
+SEQUENCE_BLOCK = 65536
 WEEKDAYS = ["Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday"]
 
 NORMALIZED_COLUMNS = [
@@ -334,9 +336,11 @@ def monthly_channel_metrics(rows: DataFrame, period: Column | None = None) -> Da
         | ((F.col("canal_origen") == "HUMANO") & F.col("es_mejor_gestion_humano_dia"))
     )
     value = F.when(own_best, F.col("weight_original").cast("double")).otherwise(F.lit(0.0))
+    # Split by day and by blocks of the day's sequence, so even the test line's
+    # calls of one day and campaign are summed across many tasks.
+    split = F.struct(F.col("fecha_gestion"), F.floor(F.col("secuencia_gestion") / SEQUENCE_BLOCK))
     d = running_sum_split(
-        d, g, [F.col("fecha_gestion"), F.col("secuencia_gestion")], F.col("fecha_gestion"), value,
-        "weight_acumulado_mes_canal",
+        d, g, [F.col("fecha_gestion"), F.col("secuencia_gestion")], split, value, "weight_acumulado_mes_canal"
     )
     order = [
         F.col("weight_acumulado_mes_canal").desc_nulls_last(), F.col("dias_gestionado_canal_mes").desc(),

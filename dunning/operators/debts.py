@@ -10,11 +10,12 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dunning.functions.columns import day_range, lit_date
 from dunning.functions.joins import broadcast_bounded, null_safe_join
+from dunning.functions.windows import positions_split
 
 KEY = ["cod_cuenta", "nro_documento", "archivo", "fecha_deuda"]
 
@@ -136,12 +137,11 @@ def debt_batches(
         "es_dia_apertura", F.coalesce(F.col("es_dia_apertura"), F.lit(False))
     )
     out = out.withColumn("tipo_activacion", F.when(F.col("es_dia_apertura"), "APERTURA").otherwise("SUBSIGUIENTE"))
-    # Documents of one account in one batch: a small group by construction.
-    w = Window.partitionBy("fecha_proceso", "cod_cuenta").orderBy(
-        F.col("fecha_deuda").asc_nulls_first(), F.col("creado_el").asc_nulls_first(),
-        F.col("nro_documento").asc_nulls_first(), F.col("archivo").asc_nulls_first(),
-    )
-    out = out.withColumn("secuencia_activacion", F.row_number().over(w).cast("bigint"))
+    # Rows without an account form one group; numbering per snapshot day and minute of
+    # loading (plus earlier splits' counts) keeps that group from landing in one task.
+    order = [F.col(c).asc_nulls_first() for c in ("fecha_deuda", "creado_el", "nro_documento", "archivo")]
+    split = F.struct(F.col("fecha_deuda"), F.date_trunc("minute", F.col("creado_el").cast("timestamp")))
+    out = positions_split(out, ["fecha_proceso", "cod_cuenta"], order, split, "secuencia_activacion")
     return out.select(*STAGED_COLUMNS)
 
 
