@@ -133,3 +133,8 @@ def join_sorted(values: Column, sep: str = ", ") -> Column:
 def money_sum(c: ColumnOrName) -> Column:
     """Sum of an amount that does not depend on row order: added as exact decimals, returned as double."""
     return F.sum(col(c).cast("decimal(38,10)")).cast("double")
+
+
+def rounded_mean(c: ColumnOrName, digits: int) -> Column:
+    """Mean rounded half-up to ``digits``, averaged as exact decimals so ties do not depend on row order."""
+    return F.round(F.avg(col(c).cast("decimal(38,10)")), digits).cast("double")

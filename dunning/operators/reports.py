@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dunning.functions.columns import (
+    rounded_mean,
     money_sum,
     count_if,
     customer_id,
@@ -35,7 +36,7 @@ def assignment_summary(batches: DataFrame, by_day: bool) -> DataFrame:
         F.countDistinct("cod_luna").cast("bigint").alias("clientes_unicos"),
         F.countDistinct("archivo").cast("bigint").alias("archivos_procesados"),
         F.countDistinct("tipo_cartera").cast("bigint").alias("tipos_cartera"),
-        F.round(F.avg("objetivo_recupero"), 3).alias("objetivo_promedio"),
+        rounded_mean("objetivo_recupero", 3).alias("objetivo_promedio"),
     ]
     if by_day:
         return batches.groupBy("fecha_proceso").agg(*aggs).orderBy("fecha_proceso")
@@ -284,7 +285,7 @@ def channel_effectiveness(calls: DataFrame, dims: tuple[str, ...] = ()) -> DataF
         F.countDistinct("cod_luna").cast("bigint").alias("clientes_unicos"),
         count_if(F.col("es_contacto_efectivo")).alias("contactos_efectivos"),
         count_if(F.col("es_compromiso")).alias("compromisos"),
-        F.round(F.avg(F.when(F.col("es_compromiso"), F.col("monto_compromiso"))), 2).alias("monto_promedio_compromiso"),
+        rounded_mean(F.when(F.col("es_compromiso"), F.col("monto_compromiso")), 2).alias("monto_promedio_compromiso"),
     )
     for c in EFFECTIVENESS_DIMS:
         if c not in keys:
@@ -350,7 +351,7 @@ def promises_by_hour(calls: DataFrame) -> DataFrame:
     p = calls.where(F.col("es_compromiso"))
     return p.groupBy(F.hour("timestamp_gestion").cast("bigint").alias("hora")).agg(
         F.count(F.lit(1)).cast("bigint").alias("compromisos"),
-        F.round(F.avg("monto_compromiso"), 2).alias("monto_promedio"),
+        rounded_mean("monto_compromiso", 2).alias("monto_promedio"),
     ).orderBy("hora")
 
 
@@ -445,8 +446,8 @@ def payment_summary(ap: DataFrame) -> DataFrame:
         count_if(c == "MEDIA").alias("efectividad_media"),
         count_if(c == "BAJA").alias("efectividad_baja"),
         count_if(c == "SIN_ATRIBUCION").alias("sin_atribucion"),
-        F.round(F.avg("efectividad_atribucion"), 3).alias("score_efectividad_promedio"),
-        F.round(F.avg("dias_entre_gestion_y_pago"), 1).alias("dias_promedio_gestion_pago"),
+        rounded_mean("efectividad_atribucion", 3).alias("score_efectividad_promedio"),
+        rounded_mean("dias_entre_gestion_y_pago", 1).alias("dias_promedio_gestion_pago"),
         count_if(F.col("tiene_gestion_previa")).alias("_g"),
         count_if(F.col("es_pago_con_pdp")).alias("_p"),
         count_if(F.col("vencimiento").isNotNull()).alias("_v"),
@@ -464,7 +465,7 @@ def payments_by_portfolio(ap: DataFrame) -> DataFrame:
     g = ap.where(F.col("cartera").isNotNull()).groupBy("cartera", "categoria_vencimiento").agg(
         F.count(F.lit(1)).cast("bigint").alias("total_pagos"),
         F.round(money_sum("monto_pagado"), 2).alias("monto_total"),
-        F.round(F.avg("efectividad_atribucion"), 3).alias("score_promedio"),
+        rounded_mean("efectividad_atribucion", 3).alias("score_promedio"),
         count_if(F.col("categoria_efectividad") == "ALTA").alias("alta_efectividad"),
         count_if(F.col("tiene_gestion_previa")).alias("_g"),
     )
@@ -496,7 +497,7 @@ def payment_lag_histogram(ap: DataFrame) -> DataFrame:
     g = ap.groupBy(label.alias("rango_dias"), order.alias("_o")).agg(
         F.count(F.lit(1)).cast("bigint").alias("cantidad_pagos"),
         F.round(money_sum("monto_pagado"), 2).alias("monto_total"),
-        F.round(F.avg("efectividad_atribucion"), 3).alias("score_promedio"),
+        rounded_mean("efectividad_atribucion", 3).alias("score_promedio"),
     )
     # Seven bins at most: the share's denominator is a window over no partition.
     return g.select(

@@ -19,7 +19,7 @@ SELECT canal_origen, CAST(NULL AS VARCHAR) AS operador_final, CAST(NULL AS VARCH
   CAST(NULL AS VARCHAR) AS dia_semana, CAST(count(*) AS BIGINT) AS total_gestiones, CAST(count(DISTINCT cod_luna) AS BIGINT) AS clientes_unicos,
   CAST(count(*) FILTER (WHERE es_contacto_efectivo) AS BIGINT) AS contactos_efectivos,
   CAST(count(*) FILTER (WHERE es_compromiso) AS BIGINT) AS compromisos,
-  round(avg(monto_compromiso) FILTER (WHERE es_compromiso), 2) AS monto_promedio_compromiso,
+  round(avg(CAST(monto_compromiso AS DECIMAL(38,10))) FILTER (WHERE es_compromiso), 2) AS monto_promedio_compromiso,
   round(CAST(count(*) FILTER (WHERE es_contacto_efectivo) AS DOUBLE) * 100 / nullif(CAST(count(*) AS DOUBLE), 0), 2) AS pct_efectividad,
   round(CAST(count(*) FILTER (WHERE es_compromiso) AS DOUBLE) * 100 / nullif(CAST(count(*) FILTER (WHERE es_contacto_efectivo) AS DOUBLE), 0), 2) AS pct_conversion_compromiso
 FROM calls GROUP BY canal_origen
