@@ -85,6 +85,9 @@ def positions_ranged(
     spark = df.sparkSession
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     keys = [F.col(c) for c in part] + list(order)
+    # The input is saved first, so the range sampling and the shuffle both read it
+    # instead of computing the upstream plan twice.
+    df = cut_lineage(df)
     tagged = (
         df.repartitionByRange(n, *keys)
         .sortWithinPartitions(*keys)

@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dunning.functions.columns import count_if, week_of_month, money_sum
+from dunning.functions.columns import count_if, money_sum
 from dunning.operators import calls as G
 from dunning.operators import reports as R
 from dunning.plans.context import Staging
