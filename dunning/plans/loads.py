@@ -49,21 +49,41 @@ def _params(d: dt.date, mode: str, file_filter: str | None) -> str:
 
 
 def _interaction_rows(
-    calls: DataFrame, cal: DataFrame, assignments: DataFrame, debts: DataFrame
+    calls: DataFrame, cal: DataFrame, assignments: DataFrame, debts: DataFrame, scope: str = "day", ties: str = "all"
 ) -> DataFrame:
-    """Interaction rows of the calls' days, with metrics per load day (each day counts only itself)."""
-    rows = G.best_call_of_day(G.call_campaign_context(calls, cal, assignments, debts))
-    return G.call_time_attributes(G.monthly_channel_metrics(rows, F.col("fecha_gestion")))
+    """Interaction rows of the calls' days with best-call flags and channel metrics.
+
+    ``scope='day'``: each load day's metrics count only that day. ``'month'``:
+    metrics over the calendar month of the calls given.
+    """
+    rows = G.best_call_of_day(G.call_campaign_context(calls, cal, assignments, debts), ties)
+    period = F.col("fecha_gestion") if scope == "day" else F.trunc("fecha_gestion", "MM")
+    return G.call_time_attributes(G.monthly_channel_metrics(rows, period))
 
 
 class DailyLoad:
     """The four staging stages of one process date against a warehouse."""
 
-    def __init__(self, spark: SparkSession, folder: str, warehouse: Warehouse, load_ts: dt.datetime | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        warehouse: Warehouse,
+        load_ts: dt.datetime | None = None,
+        scope: str = "day",
+        ties: str = "all",
+        manageable: str = "snapshot",
+    ):
+        """Options: ``scope="month"`` recomputes the month so far on each interaction load (every row of the
+        month gets month-wide metrics); ``ties='first'`` flags one best call per group;
+        ``manageable='campaign'`` applies the campaign-wide manageability rule to debts."""
         self.spark = spark
         self.feeds = Feeds(spark, folder)
         self.wh = warehouse
         self.load_ts = load_ts
+        self.scope = scope
+        self.ties = ties
+        self.manageable = manageable
 
     def _ts(self) -> dt.datetime:
         return self.load_ts or dt.datetime.now().replace(microsecond=0)
@@ -75,10 +95,13 @@ class DailyLoad:
             return wh.upsert(ASSIGNMENTS, batch, ts, d)
         if name == "deudas":
             batch = D.debt_batches(f.debts, f.calendar, wh.read(ASSIGNMENTS), d, d)
+            if self.manageable == "campaign":
+                batch = D.campaign_measurability(batch, wh.read(ASSIGNMENTS))
             return wh.upsert(DEBTS, batch, ts, d)
         if name == "gestiones":
-            calls = G.normalize_calls(f.bot, f.human, d, d)
-            rows = _interaction_rows(calls, f.calendar, wh.read(ASSIGNMENTS), wh.read(DEBTS))
+            first = d.replace(day=1) if self.scope == "month" else d
+            calls = G.normalize_calls(f.bot, f.human, first, d)
+            rows = _interaction_rows(calls, f.calendar, wh.read(ASSIGNMENTS), wh.read(DEBTS), self.scope, self.ties)
             return wh.upsert(INTERACTIONS, rows, ts, d)
         if name == "pagos":
             calls = G.normalize_calls(f.bot, f.human, None, d)
