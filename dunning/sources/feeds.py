@@ -1,7 +1,7 @@
 """Typed scans of the raw feeds, the campaign calendar, lookups and the run log.
 
 Each feed is read with its declared schema, so a file that drifts from the
-contract fails at the scan instead of deep inside a job, and Parquet can
+declared schema fails at the scan instead of deep inside a job, and Parquet can
 prune columns and push filters down.
 """
 
