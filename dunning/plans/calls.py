@@ -227,16 +227,26 @@ def calendar_join_coverage(spark: SparkSession, folder: str, d: dt.date = PROCES
     return R.calendar_join_coverage(st.calls(d, d), st.calendar)
 
 
-def approx_daily_reach(spark: SparkSession, folder: str, rsd: float = 0.01) -> DataFrame:
+def approx_daily_reach(spark: SparkSession, folder: str, lg_config_k: int = 16) -> DataFrame:
     """Approximate distinct customers per channel and day, and per channel over the whole period.
 
-    HyperLogLog sketches (``approx_count_distinct``) merge map-side, so the
-    test line with a tenth of all calls costs no more than any customer.
+    Each (channel, day) keeps a mergeable HyperLogLog sketch (``hll_sketch_agg``,
+    exact while a day has few customers, about 0.4% relative error at
+    ``lg_config_k=16`` beyond); the period figure merges the day sketches with
+    ``hll_union_agg``, so the whole log is read once and the test line with a
+    tenth of all calls costs no more than any customer. Calls without a date
+    count only in the period figure, which keeps (day, channel) unique.
     """
     calls = Staging(spark, folder).calls()
-    g = calls.rollup("canal_origen", "fecha_gestion").agg(
+    daily = calls.groupBy("canal_origen", "fecha_gestion").agg(
         F.count(F.lit(1)).cast("bigint").alias("gestiones"),
-        F.approx_count_distinct("cod_luna", rsd).cast("double").alias("clientes_aprox"),
-        F.grouping_id().alias("_g"),
+        F.hll_sketch_agg("cod_luna", lg_config_k).alias("_sk"),
+    )
+    period = daily.groupBy("canal_origen").agg(
+        F.sum("gestiones").cast("bigint").alias("gestiones"), F.hll_union_agg("_sk").alias("_sk")
+    )
+    days = daily.where(F.col("fecha_gestion").isNotNull())
+    out = days.unionByName(period.withColumn("fecha_gestion", F.lit(None).cast("date")))
+    return out.select(
+        "fecha_gestion", "canal_origen", "gestiones", F.hll_sketch_estimate("_sk").cast("double").alias("clientes_aprox")
     )
-    return g.where(F.col("_g") < 3).select("fecha_gestion", "canal_origen", "gestiones", "clientes_aprox")
