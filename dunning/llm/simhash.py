@@ -82,23 +82,28 @@ def _around(value: Column, max_bits: int, width: int = 64) -> Column:
     return F.when(_odd(value), _flips(low, width)).otherwise(_flips(low + 1, width))
 
 
-def _with_company(fps: DataFrame, max_bits: int) -> DataFrame:
+def _with_company(fps: DataFrame, max_bits: int, blocks: int) -> DataFrame:
     """The fingerprints that can have another one within ``max_bits``.
 
     Of two such fingerprints, one 32-bit half differs in at most half the
-    bits, so the halves meet in the middle too. Only counts per value are
-    compared, no pairs are made. It saves most fingerprints the far larger
-    number of values around all 64 bits.
+    bits, so the halves meet in the middle too; the other half, cut into more
+    than ``max_bits`` blocks, has a block that is equal in both. With
+    ``blocks`` 1 only the first is asked for. Only counts per value are
+    compared, no pairs are made.
     """
-    half = F.explode(F.array(*[
-        F.struct(F.lit(i).alias("side"), F.shiftrightunsigned(F.col("_fp"), 32 * i).bitwiseAND(0xFFFFFFFF).alias("half"))
-        for i in (0, 1)
+    half = lambda i: F.shiftrightunsigned(F.col("_fp"), 32 * i).bitwiseAND(0xFFFFFFFF)
+    width = -(-32 // blocks)
+    sides = F.explode(F.array(*[
+        F.struct(F.lit(blocks * i + b).alias("side"), half(i).alias("half"),
+                 (F.shiftrightunsigned(half(1 - i), width * b).bitwiseAND((1 << width) - 1) if blocks > 1 else F.lit(0)).cast("bigint").alias("block"))
+        for i in (0, 1) for b in range(blocks)
     ]))
-    halves = fps.select("_fp", half.alias("h")).select("_fp", "h.*")
-    near = halves.select("_fp", "side", "half", F.explode(_around(F.col("half"), max_bits // 2, 32)).alias("mask"))
-    near = near.select("_fp", "side", F.col("half").bitwiseXOR(F.col("mask")).alias("half"))
-    shared = cut_lineage(near.groupBy("side", "half").agg(F.count("*").alias("n")).where("n > 1").select("side", "half"))
-    return near.join(shared, ["side", "half"]).select("_fp").distinct()
+    halves = fps.select("_fp", sides.alias("h")).select("_fp", "h.*")
+    near = halves.select("*", F.explode(_around(F.col("half"), max_bits // 2, 32)).alias("mask"))
+    near = near.select("_fp", "side", "block", F.col("half").bitwiseXOR(F.col("mask")).alias("half"))
+    keys = ["side", "block", "half"]
+    shared = cut_lineage(near.groupBy(*keys).agg(F.count("*").alias("n")).where("n > 1").select(*keys))
+    return cut_lineage(near.join(shared, keys).select("_fp").distinct())
 
 
 def near_links(fps: DataFrame, max_bits: int) -> DataFrame:
@@ -106,10 +111,13 @@ def near_links(fps: DataFrame, max_bits: int) -> DataFrame:
 
     In a shared value's group, the fingerprint nearest to the value is linked
     to all others when it lies within the shorter half of the distance; any
-    other pair in reach also meets at a value nearer to one of the two.
+    other pair in reach also meets at a value nearer to one of the two. Most
+    fingerprints have no other in reach; two rounds of counting set them
+    aside before the many values around the rest are made.
     """
-    masks = F.explode(_around(F.col("_fp"), max_bits)).alias("mask")
-    around = _with_company(fps, max_bits).select("_fp", masks)
+    near = _with_company(_with_company(fps, max_bits, 1), max_bits, max_bits + 1)
+    tasks = int(fps.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    around = near.repartition(tasks, "_fp").select("_fp", F.explode(_around(F.col("_fp"), max_bits)).alias("mask"))
     member = F.struct(F.bit_count("mask").alias("bits"), F.col("_fp").alias("fp"))
     groups = (
         around.groupBy(F.col("_fp").bitwiseXOR(F.col("mask")).alias("value"))
