@@ -216,7 +216,7 @@ def decode_ids(ids: Column, model: bytes) -> Column:
     @F.arrow_udf("string")
     def decode(rows: pa.Array) -> pa.Array:
         spell = _spellings(model).__getitem__
-        texts = (b"".join(map(spell, row.values.to_pylist() if row.is_valid else ())) for row in rows)
+        texts = (b"".join(map(spell, row.values.to_numpy().tolist() if row.is_valid else ())) for row in rows)
         return pa.array([t[1:].decode(errors="replace") if t[:1] == b" " else t.decode(errors="replace") for t in texts], pa.string())
 
     return decode(ids)
