@@ -53,6 +53,8 @@ class LanguageModel:
         return _unit(np.log1p(gram_counts(text)) * self.idf)
 
     def nearest(self, text: str) -> tuple[str, float]:
+        if not self.languages:
+            return "und", 0.0
         cosines = self.centroids @ self.vector(text)
         best = int(np.argmax(cosines))
         return self.languages[best], float(np.clip(cosines[best], 0, 1))
@@ -88,14 +90,15 @@ def fit_languages(
 ) -> LanguageModel:
     """Learn from about ``per_language`` rows of each language, chosen by the hash of their text.
 
-    Rows without a language or without a letter teach nothing. ``slack``
+    Rows without a language or without a letter teach nothing; a model that
+    has learned nothing calls every text ``und``. ``slack``
     times the cosine that all but one in a thousand of the sampled texts
     reach is the least that is accepted later.
     """
     rows = labelled.select(labelled[text].alias("text"), labelled[lang].alias("lang")).where("text IS NOT NULL AND lang IS NOT NULL")
     sizes = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().collect()}
     if not sizes:
-        raise ValueError("no row has both a text and a language")
+        return LanguageModel([], np.zeros((0, SIZE)), np.ones(SIZE), 1.0)
     share = F.element_at(F.create_map(*[F.lit(x) for k, n in sizes.items() for x in (k, min(1.0, per_language / n))]), F.col("lang"))
     place = F.pmod(F.xxhash64("text"), F.lit(1 << 20)) / float(1 << 20)
 
@@ -107,7 +110,7 @@ def fit_languages(
 
     sample = sorted(tuple(r) for r in rows.where(place < share).mapInArrow(counted, "lang string, grams binary").collect())
     if not sample:
-        raise ValueError("no sampled text has a letter")
+        return LanguageModel([], np.zeros((0, SIZE)), np.ones(SIZE), 1.0)
     grams = np.frombuffer(b"".join(g for _, g in sample), "<f4").reshape(-1, SIZE)
     idf = np.log((1 + len(grams)) / (1 + (grams > 0).sum(axis=0))) + 1
     vectors = _unit(grams * idf.astype(np.float32))
