@@ -120,6 +120,11 @@ def _midnight(d: dt.date) -> Column:
     return F.lit(f"{d.isoformat()} 00:00:00").cast("timestamp_ntz")
 
 
+def minute_of(ts: ColumnOrName) -> Column:
+    """Date and minute of a zone-free timestamp as text, which sorts by time in any session time zone."""
+    return F.substring(col(ts).cast("timestamp_ntz").cast("string"), 1, 16)
+
+
 def ddmm(d: ColumnOrName) -> Column:
     return F.date_format(col(d), "ddMM")
 
@@ -131,10 +136,23 @@ def join_sorted(values: Column, sep: str = ", ") -> Column:
 
 
 def money_sum(c: ColumnOrName) -> Column:
-    """Sum of an amount that does not depend on row order: added as exact decimals, returned as double."""
-    return F.sum(col(c).cast("decimal(38,10)")).cast("double")
+    """Sum of an amount that does not depend on row order: added as exact decimals, returned as double.
+
+    Amounts from 10^18 on, which have no cents in a double, are added as doubles.
+    """
+    exact, large = _by_size(c)
+    total, rest = F.sum(exact).cast("double"), F.sum(large)
+    return F.when(rest.isNull(), total).otherwise(rest + F.coalesce(total, F.lit(0.0)))
 
 
 def rounded_mean(c: ColumnOrName, digits: int) -> Column:
     """Mean rounded half-up to ``digits``, averaged as exact decimals so ties do not depend on row order."""
-    return F.round(F.avg(col(c).cast("decimal(38,10)")), digits).cast("double")
+    exact, large = _by_size(c)
+    mean = F.round(F.avg(exact), digits).cast("double")
+    return F.when(F.sum(large).isNull(), mean).otherwise(F.round(F.avg(col(c).cast("double")), digits))
+
+
+def _by_size(c: ColumnOrName) -> tuple[Column, Column]:
+    """The amount as an exact decimal, or as a double where it is too large for one; the other is NULL."""
+    small = F.abs(col(c).cast("double")) < 1e18
+    return F.when(small, col(c)).cast("decimal(38,10)"), F.when(~small, col(c).cast("double"))

@@ -1,4 +1,4 @@
-"""Join helpers: size-checked broadcast and NULL-safe equi-joins."""
+"""Join helpers: NULL-safe equi-joins and one-row frames side by side."""
 
 from __future__ import annotations
 
@@ -7,46 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Rows a side may have to be broadcast; calendars and lookups are far below it.
-BROADCAST_MAX_ROWS = 200_000
-
-
-# Files a side may read for its row count to be remembered between checks.
-_REMEMBER_MAX_FILES = 64
-_counts: dict[tuple, int] = {}
-
-
-def broadcast_bounded(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Hint a broadcast only after checking the side has at most ``max_rows`` rows.
-
-    The check reads at most ``max_rows + 1`` rows of ``df``; a larger side is
-    returned unhinted and joins by shuffle. The count of a side read from a
-    few files is remembered under its plan and the size and modification time
-    of those files, so checking the same calendar-derived side again costs no
-    job while a changed file is counted anew.
-    """
-    key = _fingerprint(df)
-    n = _counts.get(key) if key is not None else None
-    if n is None:
-        n = df.limit(max_rows + 1).count()
-        if key is not None:
-            _counts[key] = n
-    return F.broadcast(df) if n <= max_rows else df
-
-
-def _fingerprint(df: DataFrame) -> tuple | None:
-    files = df.inputFiles()
-    if not files or len(files) > _REMEMBER_MAX_FILES:
-        return None
-    sc = df.sparkSession.sparkContext
-    jvm, conf = sc._jvm, sc._jsc.hadoopConfiguration()
-    stats = []
-    for f in sorted(files):
-        path = jvm.org.apache.hadoop.fs.Path(f)
-        st = path.getFileSystem(conf).getFileStatus(path)
-        stats.append((f, st.getLen(), st.getModificationTime()))
-    return (df.semanticHash(), tuple(stats))
-
 
 def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Equi-join on ``keys`` where NULL matches NULL; the key columns appear once."""

@@ -24,7 +24,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from dunning.functions.joins import broadcast_bounded, null_safe_join
+from dunning.functions.joins import null_safe_join
 from dunning.functions.lineage import cut_lineage
 
 Cols = Sequence[str]
@@ -100,7 +100,7 @@ def positions_ranged(
         "_pid", *part, "_first", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset")
     )
     # One row per (partition, group present in it): bounded by partitions + groups.
-    out = null_safe_join(tagged, broadcast_bounded(firsts), ["_pid", *part])
+    out = null_safe_join(tagged, firsts, ["_pid", *part])
     rank = F.col("_offset") + F.col("_rid") - F.col("_first") + F.lit(1)
     return out.withColumn(name, rank.cast("bigint")).drop("_rid", "_pid", "_first", "_offset")
 

@@ -13,8 +13,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dunning.functions.columns import join_sorted, lit_date
-from dunning.functions.joins import broadcast_bounded
+from dunning.functions.columns import join_sorted, lit_date, minute_of
 from dunning.functions.windows import positions_split
 
 KEY = ["cod_luna", "cod_cuenta", "archivo"]
@@ -98,7 +97,7 @@ def assignment_batches(
     the remaining columns, so exact copies collapse). ``as_of`` ages the due
     dates; by default each batch is aged at its own process date.
     """
-    files = broadcast_bounded(campaign_files(cal, start, end))
+    files = campaign_files(cal, start, end)
     rows = raw.where(F.col("cod_luna").isNotNull() & F.col("cuenta").isNotNull()).join(
         files, F.col("archivo") == F.col("archivo_raw")
     )
@@ -139,7 +138,7 @@ def assignment_batches(
     # a huge number of accounts in one file is still spread over many tasks.
     out = positions_split(
         out, ["fecha_proceso", "cod_luna", "archivo"], [F.col("creado_el").asc_nulls_first(), F.col("cod_cuenta")],
-        F.date_trunc("minute", F.col("creado_el").cast("timestamp")), "flag_cliente_unico",
+        minute_of("creado_el"), "flag_cliente_unico",
     )
     return out.select(*STAGED_COLUMNS, "creado_el")
 

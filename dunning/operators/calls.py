@@ -19,11 +19,11 @@ from dunning.functions.columns import (
     day_range,
     english_weekday,
     is_weekend,
+    minute_of,
     pct,
     text_or_null,
     week_of_month,
 )
-from dunning.functions.joins import broadcast_bounded
 from dunning.functions.windows import flag_extreme, positions_ranged, positions_split, running_sum_split
 
 CHANNELS = ["BOT", "HUMANO"]
@@ -163,7 +163,7 @@ def channel_volumes(calls: DataFrame) -> DataFrame:
 
 def with_campaigns(calls: DataFrame, cal: DataFrame) -> DataFrame:
     """Copy each call to every campaign opening on its day, or keep it once as SIN_CARTERA."""
-    opens = broadcast_bounded(
+    opens = (
         cal.select(F.col("FECHA_ASIGNACION").alias("fecha_gestion"), F.col("ARCHIVO").alias("_archivo"))
     )
     out = calls.join(opens, "fecha_gestion", "left")
@@ -186,7 +186,7 @@ def sequence_calls(calls: DataFrame) -> DataFrame:
     ]
     return positions_split(
         calls, ["cod_luna", "fecha_gestion", "canal_origen"], order,
-        F.date_trunc("minute", F.col("timestamp_gestion").cast("timestamp")), "secuencia_gestion",
+        minute_of("timestamp_gestion"), "secuencia_gestion",
     )
 
 
@@ -367,13 +367,13 @@ def homologate_responses(calls: DataFrame, bot_map: DataFrame, human_map: DataFr
     """
     m = F.coalesce(F.col("management_original"), F.lit("SIN_MANAGEMENT"))
     c = F.coalesce(F.col("compromiso_original"), F.lit(""))
-    bmap = broadcast_bounded(
+    bmap = (
         bot_map.groupBy(
             F.col("bot_management").alias("_m"), F.col("bot_sub_management").alias("_s"),
             F.col("bot_compromiso").alias("_c"),
         ).agg(F.min("contactabilidad_homologada").alias("_bg"), F.max("es_pdp_homologado").alias("_bp"))
     )
-    hmap = broadcast_bounded(
+    hmap = (
         human_map.groupBy(F.col("management").alias("_hm")).agg(
             F.min("contactabilidad").alias("_hg"),
             F.max(F.upper(F.col("pdp")) == "SI").alias("_hp"),
@@ -397,7 +397,7 @@ def homologate_responses(calls: DataFrame, bot_map: DataFrame, human_map: DataFr
 
 def homologate_operators(calls: DataFrame, users: DataFrame) -> DataFrame:
     """Final operator: the bot system, a known agent, the raw agent name, or a placeholder."""
-    known = broadcast_bounded(users.select(F.col("usuario").alias("_u")).distinct())
+    known = users.select(F.col("usuario").alias("_u")).distinct()
     d = calls.join(known, (F.col("canal_origen") == "HUMANO") & (F.col("nombre_agente_original") == F.col("_u")), "left")
     ch = F.col("canal_origen")
     op = (

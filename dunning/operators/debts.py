@@ -13,8 +13,8 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dunning.functions.columns import day_range, lit_date
-from dunning.functions.joins import broadcast_bounded, null_safe_join
+from dunning.functions.columns import day_range, lit_date, minute_of
+from dunning.functions.joins import null_safe_join
 from dunning.functions.windows import positions_split
 
 KEY = ["cod_cuenta", "nro_documento", "archivo", "fecha_deuda"]
@@ -83,7 +83,7 @@ def debt_batches(
     customer.
     """
     debts = dated_debts(raw, start, end)
-    cands = broadcast_bounded(
+    cands = (
         cal.select(
             F.col("ARCHIVO").alias("c_archivo"),
             F.col("FECHA_ASIGNACION").alias("c_open"),
@@ -133,14 +133,14 @@ def debt_batches(
         F.when(found, amount).otherwise(F.lit(0.0)).alias("monto_gestionable"),
         F.when(found, amount).otherwise(F.lit(0.0)).alias("monto_medible"),
     )
-    out = out.join(broadcast_bounded(opening_days(cal)), "fecha_proceso", "left").withColumn(
+    out = out.join(opening_days(cal), "fecha_proceso", "left").withColumn(
         "es_dia_apertura", F.coalesce(F.col("es_dia_apertura"), F.lit(False))
     )
     out = out.withColumn("tipo_activacion", F.when(F.col("es_dia_apertura"), "APERTURA").otherwise("SUBSIGUIENTE"))
     # Rows without an account form one group; numbering per snapshot day and minute of
     # loading (plus earlier splits' counts) keeps that group from landing in one task.
     order = [F.col(c).asc_nulls_first() for c in ("fecha_deuda", "creado_el", "nro_documento", "archivo")]
-    split = F.struct(F.col("fecha_deuda"), F.date_trunc("minute", F.col("creado_el").cast("timestamp")))
+    split = F.struct(F.col("fecha_deuda"), minute_of("creado_el"))
     out = positions_split(out, ["fecha_proceso", "cod_cuenta"], order, split, "secuencia_activacion")
     return out.select(*STAGED_COLUMNS)
 

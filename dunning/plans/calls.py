@@ -130,13 +130,16 @@ def placeholder_context(calls: DataFrame, d: dt.date) -> DataFrame:
     )
 
 
-def reload_interactions_day(spark: SparkSession, folder: str, d: dt.date = PROCESS_DAY) -> DataFrame:
-    """A standalone reload of ``d``: campaign copies and sequence, placeholder context, flags and metrics."""
-    st = Staging(spark, folder)
+def reload_rows(st: Staging, d: dt.date) -> DataFrame:
+    """All rows of a standalone reload of ``d``, those with a NULL weight too."""
     calls = G.sequence_calls(G.with_campaigns(st.calls(d, d), st.calendar))
     rows = G.best_call_of_day(placeholder_context(calls, d))
-    rows = G.call_time_attributes(G.monthly_channel_metrics(rows, F.col("fecha_gestion")))
-    return rows.where(F.col("weight_original").isNotNull()).select(*INTERACTION_COLUMNS)
+    return G.call_time_attributes(G.monthly_channel_metrics(rows, F.col("fecha_gestion")))
+
+
+def reload_interactions_day(spark: SparkSession, folder: str, d: dt.date = PROCESS_DAY) -> DataFrame:
+    """A standalone reload of ``d``: campaign copies and sequence, placeholder context, flags and metrics."""
+    return reload_rows(Staging(spark, folder), d).where(F.col("weight_original").isNotNull()).select(*INTERACTION_COLUMNS)
 
 
 def reload_interactions_totals(spark: SparkSession, folder: str, d: dt.date = PROCESS_DAY) -> DataFrame:

@@ -32,6 +32,8 @@ from dunning.operators import campaigns as C
 from dunning.operators import calls as G
 from dunning.operators import debts as D
 from dunning.operators import payments as P
+from dunning.plans.calls import placeholder_context, reload_interactions_totals, reload_rows
+from dunning.plans.context import Staging
 from dunning.plans.defaults import LOAD_TS, PROCESS_DAY
 from dunning.sources.feeds import Feeds
 from dunning.sources.tables import ASSIGNMENTS, CALENDAR, DEBTS, INTERACTIONS, PAYMENTS, RUN_LOG, Warehouse
@@ -73,10 +75,12 @@ class DailyLoad:
         scope: str = "day",
         ties: str = "all",
         manageable: str = "snapshot",
+        channel: str | None = None,
     ):
         """Options: ``scope="month"`` recomputes the month so far on each interaction load (every row of the
         month gets month-wide metrics); ``ties='first'`` flags one best call per group;
-        ``manageable='campaign'`` applies the campaign-wide manageability rule to debts."""
+        ``manageable='campaign'`` applies the campaign-wide manageability rule to debts;
+        ``channel`` limits the interaction load to one channel."""
         self.spark = spark
         self.feeds = Feeds(spark, folder)
         self.wh = warehouse
@@ -84,23 +88,40 @@ class DailyLoad:
         self.scope = scope
         self.ties = ties
         self.manageable = manageable
+        self.channel = channel
 
     def _ts(self) -> dt.datetime:
         return self.load_ts or dt.datetime.now().replace(microsecond=0)
 
-    def stage(self, name: str, d: dt.date) -> dict[str, int]:
+    def stage(self, name: str, d: dt.date, mode: str = "INCREMENTAL", file_filter: str | None = None) -> dict[str, int]:
+        """Load one stage of ``d``.
+
+        With ``file_filter``, assignments and debts come from the files whose
+        name contains it: those of ``d`` and later, or of all days with mode
+        ``FULL``. The other stages have no files.
+        """
         f, wh, ts = self.feeds, self.wh, self._ts()
+        first, last = (d, d) if file_filter is None else (None if mode == "FULL" else d, None)
         if name == "asignacion":
-            batch = A.assignment_batches(f.assignments, f.calendar, d, d)
+            cal = f.calendar
+            if file_filter is not None:
+                cal = cal.where(F.contains("ARCHIVO", F.lit(file_filter)))
+            batch = A.assignment_batches(f.assignments, cal, first, last, None if file_filter is None else d)
             return wh.upsert(ASSIGNMENTS, batch, ts, d)
         if name == "deudas":
-            batch = D.debt_batches(f.debts, f.calendar, wh.read(ASSIGNMENTS), d, d)
+            raw = f.debts
+            if file_filter is not None:
+                raw = raw.where(F.contains("archivo", F.lit(file_filter)))
+            batch = D.debt_batches(raw, f.calendar, wh.read(ASSIGNMENTS), first, last)
+            if file_filter is not None:  # several days can bring the same key; the latest counts
+                newest = F.max_by(F.struct(*batch.columns), "fecha_proceso").alias("r")
+                batch = batch.groupBy(*DEBTS.keys).agg(newest).select("r.*")
             if self.manageable == "campaign":
                 batch = D.campaign_measurability(batch, wh.read(ASSIGNMENTS))
             return wh.upsert(DEBTS, batch, ts, d)
         if name == "gestiones":
-            first = d.replace(day=1) if self.scope == "month" else d
-            calls = G.normalize_calls(f.bot, f.human, first, d)
+            start = d.replace(day=1) if self.scope == "month" else d
+            calls = G.normalize_calls(f.bot, f.human, start, d, self.channel)
             rows = _interaction_rows(calls, f.calendar, wh.read(ASSIGNMENTS), wh.read(DEBTS), self.scope, self.ties)
             return wh.upsert(INTERACTIONS, rows, ts, d)
         if name == "pagos":
@@ -129,10 +150,10 @@ class DailyLoad:
             start = time.time()
             self.wh.append_log([(_now(), name, d, "INICIADO", None, None, f"Inicio carga {name}", params)])
             try:
-                stats = self.stage(name, d)
+                stats = self.stage(name, d, mode, file_filter)
             except Exception as e:
                 secs = round(time.time() - start, 3)
-                self.wh.append_log([(_now(), name, d, "ERROR", None, secs, str(e)[:500], params)])
+                self.wh.append_log([(_now(), name, d, "ERROR", None, secs, str(e), params)])
                 raise
             secs = round(time.time() - start, 3)
             msg = f"Carga {name} completada: {stats['new']} nuevos, {stats['updated']} actualizados"
@@ -152,6 +173,27 @@ def run_day(
     return DailyLoad(spark, folder, warehouse, load_ts).run(d, stages)
 
 
+def reload_interactions(
+    spark: SparkSession, folder: str, warehouse: Warehouse, d: dt.date, channel: str | None = None, light: bool = False,
+    load_ts: dt.datetime | None = None,
+) -> dict[str, int]:
+    """Replace the interactions of ``d``, or only those of one channel, without the other stages.
+
+    ``light`` writes one total row per customer, campaign and channel. Running
+    it again gives the same table.
+    """
+    if light:
+        rows = placeholder_context(reload_interactions_totals(spark, folder, d), d).withColumns(
+            {"tipo_cartera": F.lit("GENERICA"), **{c: F.lit("TOTAL") for c in ("grupo_respuesta", "nivel_1", "nivel_2")}}
+        )
+    else:
+        rows = reload_rows(Staging(spark, folder), d)
+    keep = None
+    if channel is not None:
+        rows, keep = rows.where(F.col("canal_origen") == channel), F.col("canal_origen") != channel
+    return warehouse.replace_slice(INTERACTIONS, rows, d, keep, load_ts or dt.datetime.now().replace(microsecond=0))
+
+
 def pending_stages(warehouse: Warehouse, d: dt.date) -> list[str]:
     """Stages of ``d`` still to run: from the first stage whose latest log row is not COMPLETADO."""
     log = warehouse.read(RUN_LOG).where(F.col("fecha_proceso") == lit_date(d))

@@ -46,11 +46,26 @@ def payment_lag_histogram(spark: SparkSession, folder: str, d: dt.date = PROCESS
     return R.payment_lag_histogram(Staging(spark, folder).attributed_payments(d, d))
 
 
-def recovery_kpis(spark: SparkSession, folder: str, start: dt.date = PERIOD_START, end: dt.date = PERIOD_END) -> DataFrame:
+def customer_promises(st: Staging, start: dt.date | None, end: dt.date | None) -> DataFrame:
+    """Every promise made in [start, end], once, under the customer's own latest assignment.
+
+    Promises of customers without an assignment come under ``SIN_CARTERA``.
+    """
+    newest = F.struct((-F.unix_date("fecha_asignacion")).alias("o"), F.col("archivo").alias("file"), F.col("tipo_cartera").alias("type"))
+    own = st.assignments().groupBy(F.col("cod_luna").cast("string").alias("_cl")).agg(F.min(newest).alias("a"))
+    made = st.calls(start, end).where(F.col("es_compromiso")).withColumn("_cl", F.col("cod_luna").cast("string"))
+    return made.join(own, "_cl", "left").select(
+        "_cl", "fecha_compromiso", "monto_compromiso",
+        F.coalesce("a.file", F.lit("SIN_CARTERA")).alias("archivo_cartera"), F.coalesce("a.type", F.lit("SIN_CARTERA")).alias("tipo_cartera"),
+    )
+
+
+def recovery_kpis(spark: SparkSession, folder: str, start: dt.date | None = None, end: dt.date | None = None) -> DataFrame:
     """Recovery, promise fulfilment and punctuality per portfolio type.
 
     recuperacion = paid / manageable debt amount; cumplimiento = promise
-    payments made while the promise was in force / promises made;
+    payments made while the promise was in force / promises made, each
+    promise under its customer's own portfolio; all days by default;
     puntualidad = payments on the promised day / promises made. Each side is
     aggregated per portfolio before the join, so only a few rows meet.
     """
@@ -64,9 +79,7 @@ def recovery_kpis(spark: SparkSession, folder: str, start: dt.date = PERIOD_STAR
     debts = st.debt_batches(start, end).where(F.col("es_gestionable")).groupBy("tipo_cartera").agg(
         money_sum("monto_gestionable").alias("monto_gestionable")
     )
-    promises = st.call_context(start, end).groupBy("tipo_cartera").agg(
-        count_if(F.col("es_compromiso")).alias("compromisos")
-    )
+    promises = customer_promises(st, start, end).groupBy("tipo_cartera").agg(F.count(F.lit(1)).alias("compromisos"))
     out = pays.join(debts, "tipo_cartera", "full_outer").join(promises, "tipo_cartera", "full_outer")
 
     def z(c: str) -> F.Column:
@@ -88,7 +101,7 @@ MANAGEABILITY_DIMS = ("tipo_cartera", "categoria_vencimiento", "tipo_medibilidad
 
 
 def manageability_report(
-    spark: SparkSession, folder: str, start: dt.date = PERIOD_START, end: dt.date = PERIOD_END, dim: str = "tipo_cartera"
+    spark: SparkSession, folder: str, start: dt.date | None = None, end: dt.date | None = None, dim: str = "tipo_cartera"
 ) -> DataFrame:
     """Assigned customers, customers with debt, measurable calls and measurable amount by one dimension.
 
@@ -130,19 +143,13 @@ def recovery_forecast(spark: SparkSession, folder: str, as_of: dt.date = AS_OF)
     """
     st = Staging(spark, folder)
     pays = st.attributed_payments(None, as_of)
-    calls = st.call_context(None, as_of).where(F.col("es_compromiso") & (F.col("archivo_cartera") != "SIN_CARTERA"))
     honoured = (
         pays.where(F.col("pdp_estaba_vigente"))
-        .select(
-            F.col("cod_luna").alias("_cl"), F.col("id_archivo_asignacion").alias("archivo_cartera"),
-            F.col("fecha_compromiso"),
-        )
+        .select(F.col("cod_luna").cast("string").alias("_cl"), "fecha_compromiso")
         .distinct()
         .withColumn("_paid", F.lit(True))
     )
-    prom = calls.withColumn("_cl", F.col("cod_luna").cast("string")).join(
-        honoured, ["_cl", "archivo_cartera", "fecha_compromiso"], "left"
-    )
+    prom = customer_promises(st, None, as_of).join(honoured, ["_cl", "fecha_compromiso"], "left")
     grace_end = F.date_add(F.col("fecha_compromiso"), P.PROMISE_GRACE_DAYS)
     settled = grace_end <= F.lit(as_of)
     paid = F.coalesce(F.col("_paid"), F.lit(False))

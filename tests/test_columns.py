@@ -80,3 +80,21 @@ def test_day_range_is_a_pushable_timestamp_range(spark, small):
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "GreaterThanOrEqual(date" in plan and "LessThan(date" in plan
     assert df.where(F.to_date("date") != F.lit(dt.date(2025, 6, 7))).count() == 0
+
+
+def test_very_large_amounts_are_added_as_doubles(spark):
+    from dunning.functions.columns import money_sum
+
+    rows = spark.createDataFrame([("a", 1e30), ("a", 2.5), ("b", 0.1), ("b", 0.2), ("c", None)], "k string, v double")
+    assert {r.k: r.s for r in rows.groupBy("k").agg(money_sum("v").alias("s")).collect()} == {"a": 1e30, "b": 0.3, "c": None}
+
+
+def test_minutes_sort_by_time_in_a_zone_that_skips_an_hour(spark):
+    from dunning.functions.columns import minute_of
+
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        df = spark.sql("SELECT * FROM VALUES (TIMESTAMP_NTZ'2025-03-09 02:30:00'), (TIMESTAMP_NTZ'2025-03-09 03:10:00') AS t(ts)")
+        assert [r[0] for r in df.select(minute_of("ts")).collect()] == ["2025-03-09 02:30", "2025-03-09 03:10"]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")

@@ -62,6 +62,8 @@ def test_recovery_kpis_add_up(spark, small):
     for r in ap.groupBy("cartera").agg(F.count(F.lit(1)).alias("n"), F.sum("monto_pagado").alias("m")).collect():
         assert got[r.cartera].pagos == r.n
         assert abs(got[r.cartera].monto_pagado - round(r.m or 0.0, 2)) < 0.011
+    # Every promise counts once, whatever number of campaigns opened that day.
+    assert sum(k.compromisos for k in got.values()) == st.calls().where("es_compromiso").count()
     for k in got.values():
         if k.compromisos:
             assert k.pct_puntualidad is None or 0 <= k.pct_puntualidad
@@ -79,5 +81,7 @@ def test_recovery_forecast_identity(spark, small):
     assert rows
     for r in rows:
         rate = r.tasa_cumplimiento or 0.0
-        assert abs(r.monto_pronosticado - (r.monto_recuperado + r.monto_promesas_abiertas * rate)) < 0.02
+        # The rate is given with four digits, so it can be off by half of the last one.
+        off = 0.02 + 0.00005 * r.monto_promesas_abiertas
+        assert abs(r.monto_pronosticado - (r.monto_recuperado + r.monto_promesas_abiertas * rate)) < off
         assert r.monto_pronosticado >= r.monto_recuperado - 0.01
