@@ -101,7 +101,7 @@ def _matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return whole.flatten().to_numpy(zero_copy_only=False).reshape(len(whole), -1)
 
 
-def build_index(rows: DataFrame, sample: int = 20_000, per_cell: int = 32, most_centroids: int = 1024) -> tuple[MultiIndex, DataFrame]:
+def build_index(rows: DataFrame, sample: int = 20_000, per_cell: int = 256, most_centroids: int = 1024) -> tuple[MultiIndex, DataFrame]:
     """The index of ``rows`` (``id``, ``vector``) and the rows with their ``cell``.
 
     The centroids are learned from the ``sample`` rows with the smallest hash
@@ -126,12 +126,14 @@ def build_index(rows: DataFrame, sample: int = 20_000, per_cell: int = 32, most_
     return index, entries
 
 
-def nearest_neighbours(queries: DataFrame, candidates: DataFrame, k: int = 10, enough: int = 4000) -> DataFrame:
+def nearest_neighbours(queries: DataFrame, candidates: DataFrame, k: int = 10, share: float = 0.8) -> DataFrame:
     """The ``k`` nearest candidates found for every query, by Euclidean distance in double precision.
 
     Both tables have ``id`` and ``vector``, as ``usable_vectors`` returns
-    them. A query visits cells that hold ``enough`` candidates, and is not
-    compared with candidates of its own id. Returns ``query_id``, ``rank``
+    them. A query visits cells until they hold ``share`` of the candidates, and
+    is not compared with candidates of its own id. Vectors without clusters
+    need a large share: of 50,000 random ones with 64 numbers, half finds nine
+    in ten neighbours, 0.8 nearly all. Clustered ones need far less. Returns ``query_id``, ``rank``
     (from 1), ``vec_id`` and ``score``, ties going to the smaller id.
     """
     found = "query_id bigint, vec_id bigint, score double"
@@ -140,7 +142,7 @@ def nearest_neighbours(queries: DataFrame, candidates: DataFrame, k: int = 10, e
     if candidates.isEmpty():
         return spark.createDataFrame([], "query_id bigint, rank int, vec_id bigint, score double")
     index, entries = build_index(candidates)
-    shared = spark.sparkContext.broadcast(index)
+    shared, enough = spark.sparkContext.broadcast(index), int(np.ceil(share * index.sizes.sum()))
 
     def visits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:

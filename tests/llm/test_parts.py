@@ -74,7 +74,7 @@ def test_neighbours_with_a_common_vector_and_unusable_ones(spark):
     table |= {i: [0.5] * 8 for i in range(1500, 2300)}  # one very common vector
     odd = [(9001, None), (9002, [0.0] * 8), (9003, [float("nan")] * 8), (9004, [None] * 8), (9005, [1.0] * 3), (None, [1.0] * 8)]
     vectors = usable_vectors(spark.createDataFrame([*table.items(), *odd], "vec_id long, embedding array<double>"))
-    out = nearest_neighbours(vectors.where("id % 50 = 0"), vectors, enough=900).collect()
+    out = nearest_neighbours(vectors.where("id % 50 = 0"), vectors).collect()
     expected = brute.neighbours(table, [i for i in table if i % 50 == 0])
     found = {q: [(r.vec_id, r.score) for r in sorted(out, key=lambda r: r.rank) if r.query_id == q] for q in expected}
     assert all(len(found[q]) == 10 for q in expected)
