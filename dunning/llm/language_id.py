@@ -88,7 +88,7 @@ def fit_languages(
     clusters: int = 4,
     slack: float = 0.5,
 ) -> LanguageModel:
-    """Learn from about ``per_language`` rows of each language, chosen by the hash of their text.
+    """Learn from about ``per_language`` different texts of each language, chosen by the hash of their text.
 
     Rows without a language or without a letter teach nothing; a model that
     has learned nothing calls every text ``und``. ``slack``
@@ -96,7 +96,9 @@ def fit_languages(
     reach is the least that is accepted later.
     """
     rows = labelled.select(labelled[text].alias("text"), labelled[lang].alias("lang")).where("text IS NOT NULL AND lang IS NOT NULL")
-    sizes = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().collect()}
+    # Copies of a text count once, so that a text with very many of them cannot fill or empty the sample.
+    different = F.approx_count_distinct(F.xxhash64("text")).alias("n")
+    sizes = {r["lang"]: max(r["n"], 1) for r in rows.groupBy("lang").agg(different).collect()}
     if not sizes:
         return LanguageModel([], np.zeros((0, SIZE)), np.ones(SIZE), 1.0)
     share = F.element_at(F.create_map(*[F.lit(x) for k, n in sizes.items() for x in (k, min(1.0, per_language / n))]), F.col("lang"))
@@ -108,7 +110,7 @@ def fit_languages(
             yield pa.record_batch([pa.array([x for _, x in kept], pa.string()),
                                    pa.array([np.log1p(gram_counts(t)).astype("<f4").tobytes() for t, _ in kept], pa.binary())], ["lang", "grams"])
 
-    sample = sorted(tuple(r) for r in rows.where(place < share).mapInArrow(counted, "lang string, grams binary").collect())
+    sample = sorted(tuple(r) for r in rows.where(place < share).distinct().mapInArrow(counted, "lang string, grams binary").collect())
     if not sample:
         return LanguageModel([], np.zeros((0, SIZE)), np.ones(SIZE), 1.0)
     grams = np.frombuffer(b"".join(g for _, g in sample), "<f4").reshape(-1, SIZE)
