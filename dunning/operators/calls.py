@@ -326,11 +326,6 @@ def monthly_channel_metrics(rows: DataFrame, period: Column | None = None) -> Da
         money_sum(F.coalesce(F.col("monto_compromiso"), F.lit(0.0))).alias("monto_compromisos_mes_canal"),
         F.countDistinct("fecha_gestion").cast("bigint").alias("dias_gestionado_canal_mes"),
     )
-    d = d.join(totals, g)
-    d = d.withColumn(
-        "tasa_efectividad_canal_mes",
-        pct(F.col("contactos_efectivos_mes_canal") + F.col("compromisos_mes_canal"), F.col("gestiones_mes_canal")),
-    )
     own_best = (
         ((F.col("canal_origen") == "BOT") & F.col("es_mejor_gestion_bot_dia"))
         | ((F.col("canal_origen") == "HUMANO") & F.col("es_mejor_gestion_humano_dia"))
@@ -342,6 +337,12 @@ def monthly_channel_metrics(rows: DataFrame, period: Column | None = None) -> Da
     d = running_sum_split(
         d, g, [F.col("fecha_gestion"), F.col("secuencia_gestion")], split, value, "weight_acumulado_mes_canal"
     )
+    # Joined after the running sum: a join on the whole group before it would leave the group in one task.
+    d = d.join(totals, g)
+    d = d.withColumn(
+        "tasa_efectividad_canal_mes",
+        pct(F.col("contactos_efectivos_mes_canal") + F.col("compromisos_mes_canal"), F.col("gestiones_mes_canal")),
+    )
     order = [
         F.col("weight_acumulado_mes_canal").desc_nulls_last(), F.col("dias_gestionado_canal_mes").desc(),
         *[F.col(c).asc() for c in KEY],

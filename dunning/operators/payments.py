@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dunning.functions.columns import lit_date, money_sum
+from dunning.operators.kpis import due_bucket
 
 KEY = ["nro_documento", "fecha_pago"]
 NO_CALL = "SIN_GESTION_PREVIA"
@@ -203,3 +204,54 @@ def attribute_payments(
     """
     pay = payment_context(select_payments(raw, start, end), debts, assignments, bounded)
     return score_payments(attribute_to_calls(pay, calls)).select(*ATTRIBUTED_COLUMNS)
+
+
+def unloaded_payments(raw: DataFrame, debts: DataFrame, assignments: DataFrame) -> DataFrame:
+    """Raw payments that a load leaves out, per day and first cause: no document, no date, no debt, no assignment."""
+    assigned = assignments.select("cod_cuenta").distinct().withColumn("_assigned", F.lit(True))
+    accounts = debts.where(F.col("nro_documento").isNotNull()).select("nro_documento", "cod_cuenta").distinct()
+    known = accounts.join(assigned, "cod_cuenta", "left").groupBy("nro_documento").agg(
+        F.max(F.coalesce("_assigned", F.lit(False))).alias("_assigned")
+    )
+    # Summed per document and day first, so that a very common document or a missing one is a few rows in the join.
+    paid = raw.groupBy(*KEY).agg(F.count(F.lit(1)).alias("n"), money_sum("monto_cancelado").alias("m"))
+    cause = (
+        F.when(F.col("nro_documento").isNull(), "SIN_DOCUMENTO")
+        .when(F.col("fecha_pago").isNull(), "SIN_FECHA")
+        .when(F.col("_assigned").isNull(), "SIN_DEUDA")
+        .when(~F.col("_assigned"), "SIN_ASIGNACION")
+    )
+    out = paid.join(known, "nro_documento", "left").withColumn("causa", cause).where(F.col("causa").isNotNull())
+    return out.groupBy("fecha_pago", "causa").agg(
+        F.sum("n").cast("bigint").alias("pagos"), F.count_distinct("nro_documento").cast("bigint").alias("documentos"),
+        F.coalesce(money_sum("m"), F.lit(0.0)).alias("monto"),
+    )
+
+
+def open_promises(calls: DataFrame, payments: DataFrame, assignments: DataFrame, d: dt.date) -> DataFrame:
+    """Promises still open on ``d``, per portfolio, due bucket and days left in the grace period.
+
+    A customer's calls that promise the same day are one promise, as the
+    latest call has it. It is open until its grace period ends or the customer
+    pays anything on or after the day of the call. ``payments`` has the
+    customer of each payment, as ``payment_context`` finds it.
+    """
+    day = lit_date(d)
+    grace_end = F.date_add("fecha_compromiso", PROMISE_GRACE_DAYS)
+    made = calls.where(F.col("es_compromiso") & (F.col("fecha_gestion") <= day) & (grace_end >= day))
+    made = made.groupBy(F.col("cod_luna").cast("string").alias("cod_luna"), "fecha_compromiso").agg(
+        F.max(F.struct("timestamp_gestion", "monto_compromiso", "fecha_gestion")).alias("c")
+    )
+    paid = payments.where((F.col("monto_pagado") > 0) & (F.col("fecha_pago") <= day)).groupBy("cod_luna").agg(F.max("fecha_pago").alias("_paid"))
+    newest = F.struct((-F.unix_date("fecha_asignacion")).alias("o"), "archivo", "cod_cuenta", "tipo_cartera", "fecha_vencimiento")
+    own = assignments.where(F.col("fecha_asignacion") <= day).groupBy("cod_luna").agg(F.min(newest).alias("a"))
+    still = made.join(paid, "cod_luna", "left").where(F.col("_paid").isNull() | (F.col("_paid") < F.col("c.fecha_gestion")))
+    days = F.datediff("a.fecha_vencimiento", "c.fecha_gestion")
+    bucket = F.when(days <= 0, "VENCIDO").otherwise(F.coalesce(due_bucket(days)[0], F.lit("MAS_25D")))
+    return still.join(own, "cod_luna", "left").groupBy(
+        F.coalesce("a.tipo_cartera", F.lit("OTRAS")).alias("cartera"), bucket.alias("vencimiento"),
+        F.datediff(grace_end, day).cast("bigint").alias("dias_gracia"),
+    ).agg(
+        F.count(F.lit(1)).cast("bigint").alias("compromisos"),
+        money_sum(F.coalesce("c.monto_compromiso", F.lit(0.0))).alias("monto_comprometido"),
+    )

@@ -46,6 +46,30 @@ def payment_lag_histogram(spark: SparkSession, folder: str, d: dt.date = PROCESS
     return R.payment_lag_histogram(Staging(spark, folder).attributed_payments(d, d))
 
 
+def payment_reconciliation(
+    spark: SparkSession, folder: str, start: dt.date | None = None, end: dt.date | None = None, run_day: dt.date | None = None
+) -> DataFrame:
+    """Payments of [start, end] that the load leaves out, per day and cause.
+
+    By default all payments, undated ones too, against everything loaded;
+    ``run_day`` takes the debts and assignments loaded by that day.
+    """
+    st = Staging(spark, folder)
+    raw = st.feeds.payments
+    if start is not None:
+        raw = raw.where(F.col("fecha_pago") >= F.lit(start))
+    if end is not None:
+        raw = raw.where(F.col("fecha_pago") <= F.lit(end))
+    return P.unloaded_payments(raw, st.dated_debts(run_day), st.assignments(run_day))
+
+
+def promise_followup(spark: SparkSession, folder: str, d: dt.date = PROCESS_DAY) -> DataFrame:
+    """Promises to pay that are still open on ``d``, for the agents who follow them up."""
+    st = Staging(spark, folder)
+    paid = P.payment_context(P.select_payments(st.feeds.payments, None, d), st.dated_debts(), st.assignments())
+    return P.open_promises(st.calls(None, d), paid, st.assignments(d), d)
+
+
 def customer_promises(st: Staging, start: dt.date | None, end: dt.date | None) -> DataFrame:
     """Every promise made in [start, end], once, under the customer's own latest assignment.
 

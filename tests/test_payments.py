@@ -98,3 +98,44 @@ def test_no_pairs_materialised(spark):
     plan = P.attribute_to_calls(p, c)._jdf.queryExecution().executedPlan().toString()
     assert "CartesianProduct" not in plan and "NestedLoopJoin" not in plan
     assert F is not None
+
+
+def test_unloaded_payments_have_one_cause_each(spark):
+    day = D(2025, 6, 1)
+    raw = spark.createDataFrame(
+        [(None, None, 1.0), (None, day, 2.0), ("A", None, 3.0), ("B", day, 4.0), ("B", day, None), ("C", day, 5.0), ("E", day, 5.5), ("F", day, 6.0)],
+        "nro_documento string, fecha_pago date, monto_cancelado double",
+    )
+    debts = spark.createDataFrame([("A", "1"), ("C", "2"), ("E", None), ("F", "2"), ("F", "1")], "nro_documento string, cod_cuenta string")
+    out = P.unloaded_payments(raw, debts, spark.createDataFrame([("1",), ("1",)], "cod_cuenta string"))
+    assert {tuple(r) for r in out.collect()} == {
+        (None, "SIN_DOCUMENTO", 1, 0, 1.0), (day, "SIN_DOCUMENTO", 1, 0, 2.0), (None, "SIN_FECHA", 1, 1, 3.0),
+        (day, "SIN_DEUDA", 2, 1, 4.0), (day, "SIN_ASIGNACION", 2, 2, 10.5),
+    }
+
+
+def test_reconciled_and_loaded_payments_are_all_payments(spark, small):
+    from dunning.plans import payments as jobs
+
+    raw = spark.read.parquet(f"{small}/pagos.parquet")
+    left_out = jobs.payment_reconciliation(spark, small).agg(F.sum("pagos")).first()[0]
+    loaded = jobs.stage_payments(spark, small, None, None).select(*P.KEY)
+    assert left_out + raw.join(loaded, P.KEY, "left_semi").count() == raw.count()
+
+
+def test_open_promises(spark):
+    d = D(2025, 6, 10)
+    calls = [
+        _call(1, D(2025, 6, 1), promise_day=D(2025, 6, 5), amount=50.0),
+        _call(1, D(2025, 6, 2), promise_day=D(2025, 6, 5), amount=40.0),  # the same promise again: this one counts
+        _call(2, D(2025, 6, 4), promise_day=D(2025, 6, 6), amount=10.0),  # paid on the day of the call
+        _call(3, D(2025, 6, 4), promise_day=D(2025, 6, 3)),  # last day of grace, no amount, paid before the call
+        _call(4, D(2025, 6, 1), promise_day=D(2025, 6, 2), amount=9.0),  # grace is over
+        _call(5, D(2025, 6, 11), promise_day=D(2025, 6, 12), amount=9.0),  # made later
+    ]
+    paid = [("X", D(2025, 6, 4), 1.0, "2"), ("Y", D(2025, 6, 3), 1.0, "3"), ("Z", D(2025, 6, 5), 0.0, "1"), ("V", D(2025, 6, 11), 5.0, "1")]
+    own = [("1", "b", "1", "TEMPRANA", D(2025, 6, 7), D(2025, 6, 1)), ("1", "a", "1", "OTRAS", D(2025, 6, 1), D(2025, 5, 1)),
+           ("1", "a", "1", "LATER", D(2025, 6, 1), D(2025, 6, 11))]
+    asg = spark.createDataFrame(own, "cod_luna string, archivo string, cod_cuenta string, tipo_cartera string, fecha_vencimiento date, fecha_asignacion date")
+    out = P.open_promises(spark.createDataFrame(calls, CALL_SCHEMA), spark.createDataFrame(paid, PAY_SCHEMA), asg, d)
+    assert {tuple(r) for r in out.collect()} == {("TEMPRANA", "VCTO_05", 2, 1, 40.0), ("OTRAS", "MAS_25D", 0, 1, 0.0)}
