@@ -139,7 +139,9 @@ def encoded(spark: SparkSession, docs: DataFrame) -> DataFrame:
     """``doc_id``, ``ids``, ``n_ids`` and ``round_trip`` of the documents; the space sign itself decodes to a space."""
     model = tokenizer_model(spark)
     rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).withColumn("ids", encode_texts(F.col("text"), model))
-    same = decode_ids(F.col("ids"), model) == F.replace("text", F.lit("▁"), F.lit(" "))
+    # Spark would run two Python functions in a row together and encode a second time for it; coalesce parts them.
+    ids = F.coalesce("ids", F.array().cast("array<int>"))
+    same = decode_ids(ids, model) == F.replace("text", F.lit("▁"), F.lit(" "))
     return rows.select("doc_id", "ids", F.size("ids").cast("bigint").alias("n_ids"), same.alias("round_trip"))
 
 
