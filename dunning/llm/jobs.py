@@ -19,7 +19,7 @@ from dunning.llm.language_id import LanguageModel, fit_languages, identify
 from dunning.llm.licenses import scan_licenses
 from dunning.llm.line_dedup import drop_repeated_lines
 from dunning.llm.nearest import nearest_neighbours, usable_vectors
-from dunning.llm.pieces import decode_ids, encode_texts
+from dunning.llm.pieces import encode_and_verify
 from dunning.llm.sharding import assign_shards
 from dunning.llm.simhash import near_duplicates
 from dunning.llm.url_reputation import filter_urls
@@ -136,13 +136,9 @@ def document_pieces(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def encoded(spark: SparkSession, docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``ids``, ``n_ids`` and ``round_trip`` of the documents; the space sign itself decodes to a space."""
-    model = tokenizer_model(spark)
-    rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).withColumn("ids", encode_texts(F.col("text"), model))
-    # Spark would run two Python functions in a row together and encode a second time for it; coalesce parts them.
-    ids = F.coalesce("ids", F.array().cast("array<int>"))
-    same = decode_ids(ids, model) == F.replace("text", F.lit("▁"), F.lit(" "))
-    return rows.select("doc_id", "ids", F.size("ids").cast("bigint").alias("n_ids"), same.alias("round_trip"))
+    """``doc_id``, ``ids``, ``n_ids`` and ``round_trip`` of the documents."""
+    rows = docs.select("doc_id", encode_and_verify(docs["text"], tokenizer_model(spark)).alias("found"))
+    return rows.select("doc_id", "found.ids", F.size("found.ids").cast("bigint").alias("n_ids"), "found.round_trip")
 
 
 def similar_embeddings(spark: SparkSession, folder: str) -> DataFrame:

@@ -22,8 +22,9 @@ from pyspark.sql import functions as F
 _SPACE = "▁"
 #: No piece has a space after another character, so spaces cut a text into parts that are encoded alone.
 _PARTS = re.compile(f"{_SPACE}*[^{_SPACE}]+|{_SPACE}+")
-#: Parts whose ids a Python worker remembers; about 200 bytes each.
-_CACHED = 1_000_000
+#: A Python worker remembers the ids of at least this many parts that it met last, and of twice as many at most;
+#: about 250 bytes each.
+_CACHED = 150_000
 
 
 class Pieces:
@@ -40,6 +41,7 @@ class Pieces:
         self.longest = max(map(len, scores), default=1)
         self.names = {i: piece for piece, (i, _) in scores.items()}
         self.parts: dict[str, bytes] = {}
+        self.older_parts: dict[str, bytes] = {}
         self.pairs: defaultdict[int, dict[int, bool]] = defaultdict(dict)  # by left piece, then right piece
         self.edges: dict[tuple[int, bool], list[tuple[str, float]] | None] = {}
         self.tree: dict[str, list] = {}  # by character: the piece that ends there or None, and what can follow
@@ -158,7 +160,7 @@ class Pieces:
         return path[::-1]
 
     def _part(self, part: str) -> bytes:
-        ids = self.parts.get(part)
+        ids = self.parts.get(part) or self.older_parts.get(part)
         if ids is None:
             found: list[int] = []
             for piece, begin, end in self.segments(part):
@@ -167,10 +169,10 @@ class Pieces:
                 else:
                     found += [self.byte_ids[b] for b in part[begin:end].encode(errors="replace")]
             ids = np.array(found, "<i4").tobytes()
-            if len(part) <= 64:
-                if len(self.parts) >= _CACHED:
-                    self.parts.clear()
-                self.parts[part] = ids
+        if len(part) <= 64:
+            if len(self.parts) >= _CACHED:
+                self.parts, self.older_parts = {}, self.parts
+            self.parts[part] = ids
         return ids
 
     def encode(self, text: str) -> np.ndarray:
@@ -193,6 +195,19 @@ def _spellings(model: bytes) -> list[bytes]:
     return out
 
 
+def _encoded(pieces: Pieces, texts: pa.Array) -> pa.ListArray:
+    ids = [pieces.encode(t.as_py() or "") for t in texts]
+    ends = np.cumsum([0, *map(len, ids)])
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(ids) if ids else [], pa.int32()))
+
+
+def _decoded(model: bytes, rows: pa.ListArray) -> Iterator[str]:
+    spell = _spellings(model).__getitem__
+    for row in rows:
+        text = b"".join(map(spell, row.values.to_numpy().tolist() if row.is_valid else ())).decode(errors="replace")
+        yield text[1:] if text[:1] == " " else text
+
+
 def encode_texts(text: Column, model: bytes) -> Column:
     """The piece ids of each whole text, as ``array<int>``; NULL and empty texts have none.
 
@@ -202,10 +217,7 @@ def encode_texts(text: Column, model: bytes) -> Column:
 
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
-        pieces = Pieces.load(model)
-        ids = [pieces.encode(t.as_py() or "") for t in texts]
-        ends = np.cumsum([0, *map(len, ids)])
-        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(ids) if ids else [], pa.int32()))
+        return _encoded(Pieces.load(model), texts)
 
     return encode(text)
 
@@ -215,8 +227,22 @@ def decode_ids(ids: Column, model: bytes) -> Column:
 
     @F.arrow_udf("string")
     def decode(rows: pa.Array) -> pa.Array:
-        spell = _spellings(model).__getitem__
-        texts = (b"".join(map(spell, row.values.to_numpy().tolist() if row.is_valid else ())) for row in rows)
-        return pa.array([t[1:].decode(errors="replace") if t[:1] == b" " else t.decode(errors="replace") for t in texts], pa.string())
+        return pa.array(_decoded(model, rows), pa.string())
 
     return decode(ids)
+
+
+def encode_and_verify(text: Column, model: bytes) -> Column:
+    """``ids`` as ``encode_texts`` gives them, and ``round_trip``: whether decoding them gives the text again.
+
+    The space sign itself decodes to a space. Both happen in one Python
+    worker, so ids do not travel to a second one.
+    """
+
+    @F.arrow_udf("struct<ids array<int>, round_trip boolean>")
+    def verify(texts: pa.Array) -> pa.Array:
+        ids = _encoded(Pieces.load(model), texts)
+        same = [(t.as_py() or "").replace(_SPACE, " ") == d for t, d in zip(texts, _decoded(model, ids))]
+        return pa.StructArray.from_arrays([ids, pa.array(same, pa.bool_())], ["ids", "round_trip"])
+
+    return verify(text)
