@@ -420,3 +420,37 @@ def effective_contact(calls: DataFrame, patterns=EFFECTIVE_CONTACT_PATTERNS) ->
     for p in patterns:
         hit = hit | u.contains(p)
     return calls.withColumn("es_contacto_efectivo", F.coalesce(hit, F.lit(False)))
+
+
+def best_call_across_channels(calls: DataFrame) -> DataFrame:
+    """Each customer's best call of the day over both channels, with weights put on one scale.
+
+    A weight's place on the scale is the share of its channel's calls with a
+    smaller weight plus half of those with the same one, so neither channel
+    wins by the size of its numbers. Ties go to the larger promise, then the
+    earlier call, then the bot. Calls without a weight are left out.
+    """
+    rated = calls.where(F.col("weight_original").isNotNull() & F.col("fecha_gestion").isNotNull())
+    # A larger weight has a higher place, so one call per customer, day and channel can win.
+    earlier = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz") - F.col("timestamp_gestion")
+    best = F.max(F.struct("weight_original", "monto_compromiso", earlier.alias("earlier"), "timestamp_gestion"))
+    own = rated.groupBy("cod_luna", "fecha_gestion", "canal_origen").agg(best.alias("c"), F.count(F.lit(1)).alias("n"))
+
+    weights = rated.groupBy("canal_origen", "weight_original").agg(F.count(F.lit(1)).alias("same"))
+    totals = weights.groupBy("canal_origen").agg(F.sum("same").alias("total"))
+    block = F.floor(F.col("weight_original") / SEQUENCE_BLOCK)
+    places = running_sum_split(weights, ["canal_origen"], [F.col("weight_original")], block, F.col("same"), "up_to").join(totals, "canal_origen")
+    place = (F.col("up_to") - F.col("same") / 2) / F.col("total")
+    places = places.select("canal_origen", "weight_original", place.alias("place"))
+
+    own = own.withColumn("weight_original", F.col("c.weight_original")).join(places, ["canal_origen", "weight_original"])
+    is_bot = F.col("canal_origen") == "BOT"
+    rank = F.struct("place", F.col("c.monto_compromiso").alias("amount"), F.col("c.earlier").alias("earlier"), is_bot.alias("bot"), "canal_origen", "c")
+    day = own.groupBy("cod_luna", "fecha_gestion").agg(
+        F.max(rank).alias("r"), F.sum(F.when(is_bot, F.col("n")).otherwise(0)).cast("bigint").alias("gestiones_bot"),
+        F.sum(F.when(is_bot, 0).otherwise(F.col("n"))).cast("bigint").alias("gestiones_humano"),
+    )
+    return day.select(
+        "cod_luna", "fecha_gestion", "r.canal_origen", "r.c.timestamp_gestion", "r.c.weight_original", "r.c.monto_compromiso",
+        F.col("r.place").alias("peso_normalizado"), "gestiones_bot", "gestiones_humano",
+    )

@@ -12,10 +12,11 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dunning.functions.columns import lit_date, money_sum
+from dunning.operators.assignments import recovery_target
 from dunning.operators.kpis import due_bucket
 
 KEY = ["nro_documento", "fecha_pago"]
@@ -255,3 +256,41 @@ def open_promises(calls: DataFrame, payments: DataFrame, assignments: DataFrame,
         F.count(F.lit(1)).cast("bigint").alias("compromisos"),
         money_sum(F.coalesce("c.monto_compromiso", F.lit(0.0))).alias("monto_comprometido"),
     )
+
+
+def recovery_cohorts(debts: DataFrame, raw: DataFrame, d: dt.date) -> DataFrame:
+    """Measurable debt recovered week by week after each campaign opening, against its segments' target.
+
+    A cohort is an opening day and portfolio type; a document counts once in
+    it, with its largest measurable amount. A payment goes to the latest
+    cohort opened by its day that holds the document. Every week up to ``d``
+    has a row, also without payments.
+    """
+    cohort = ["fecha_asignacion", "tipo_cartera"]
+    amount = F.col("monto_medible")
+    largest = F.min(F.struct(amount.isNull().alias("none"), (-amount).alias("less"), "segmento_gestion", "monto_medible"))
+    held = debts.where(F.col("es_medible") & F.col("nro_documento").isNotNull()).groupBy(*cohort, "nro_documento").agg(largest.alias("r"))
+    owed = F.coalesce("r.monto_medible", F.lit(0.0))
+    base = held.groupBy(*cohort).agg(
+        money_sum(owed).alias("monto_medible"), money_sum(owed * recovery_target(F.col("r.segmento_gestion"))).alias("monto_objetivo")
+    )
+    paid = select_payments(raw, None, d).join(held.select(*cohort, "nro_documento"), "nro_documento").where(F.col("fecha_asignacion") <= F.col("fecha_pago"))
+    newest = F.min(F.struct((-F.unix_date("fecha_asignacion")).alias("o"), "tipo_cartera", "fecha_asignacion")).alias("p")
+    paid = paid.groupBy(*KEY, "monto_pagado").agg(newest)
+
+    def week(day: Column, opened: str) -> Column:
+        return F.floor(F.datediff(day, opened) / 7).cast("bigint")
+
+    weekly = paid.groupBy("p.fecha_asignacion", "p.tipo_cartera", week(F.col("fecha_pago"), "p.fecha_asignacion").alias("semana")).agg(
+        money_sum("monto_pagado").alias("monto_recuperado")
+    )
+    weeks = base.withColumn("semana", F.explode(F.sequence(F.lit(0).cast("bigint"), week(lit_date(d), "fecha_asignacion"))))
+    rows = weeks.join(weekly, [*cohort, "semana"], "left").withColumn("monto_recuperado", F.coalesce("monto_recuperado", F.lit(0.0)))
+    # A cohort has one row per week here, however many payments it has.
+    so_far = Window.partitionBy(*cohort).orderBy("semana").rowsBetween(Window.unboundedPreceding, 0)
+    rows = rows.withColumn("monto_acumulado", F.sum("monto_recuperado").over(so_far))
+    share = F.col("monto_acumulado") * 100
+    return rows.select(
+        *cohort, "semana", "monto_medible", "monto_objetivo", "monto_recuperado", "monto_acumulado",
+        F.try_divide(share, F.col("monto_medible")).alias("pct_recupero"), F.try_divide(share, F.col("monto_objetivo")).alias("pct_objetivo"),
+    )

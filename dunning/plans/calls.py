@@ -79,13 +79,22 @@ def best_call_of_day(spark: SparkSession, folder: str, d: dt.date = PROCESS_DAY,
     return out.select(*G.KEY, "es_primera_gestion_dia", "es_mejor_gestion_bot_dia", "es_mejor_gestion_humano_dia")
 
 
+def best_call_across_channels(
+    spark: SparkSession, folder: str, year: int = REPORT_YEAR, month: int = REPORT_MONTH
+) -> DataFrame:
+    """Each customer's best call of every day of a month, over both channels."""
+    return G.best_call_across_channels(Staging(spark, folder).calls(*_month(year, month)))
+
+
+def _month(year: int, month: int) -> tuple[dt.date, dt.date]:
+    return dt.date(year, month, 1), dt.date(year + month // 12, month % 12 + 1, 1) - dt.timedelta(days=1)
+
+
 def monthly_channel_metrics(
     spark: SparkSession, folder: str, year: int = REPORT_YEAR, month: int = REPORT_MONTH
 ) -> DataFrame:
     """Per customer, campaign, channel and month metrics over every staged call of the month."""
-    first = dt.date(year, month, 1)
-    last = (first.replace(day=28) + dt.timedelta(days=4)).replace(day=1) - dt.timedelta(days=1)
-    rows = G.monthly_channel_metrics(Staging(spark, folder).scored_calls(first, last))
+    rows = G.monthly_channel_metrics(Staging(spark, folder).scored_calls(*_month(year, month)))
     return rows.select(
         *G.KEY, "gestiones_mes_canal", "compromisos_mes_canal", "contactos_efectivos_mes_canal",
         "monto_compromisos_mes_canal", "dias_gestionado_canal_mes", "tasa_efectividad_canal_mes",

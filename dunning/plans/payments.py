@@ -70,6 +70,12 @@ def promise_followup(spark: SparkSession, folder: str, d: dt.date = PROCESS_DAY)
     return P.open_promises(st.calls(None, d), paid, st.assignments(d), d)
 
 
+def recovery_cohorts(spark: SparkSession, folder: str, d: dt.date = AS_OF) -> DataFrame:
+    """Weekly recovery curve of every campaign opening up to ``d``, against the recovery target."""
+    st = Staging(spark, folder)
+    return P.recovery_cohorts(st.debt_batches(None, d), st.feeds.payments, d)
+
+
 def customer_promises(st: Staging, start: dt.date | None, end: dt.date | None) -> DataFrame:
     """Every promise made in [start, end], once, under the customer's own latest assignment.
 

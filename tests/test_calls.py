@@ -81,3 +81,20 @@ def test_legacy_layout_counts_empty_promise(spark):
     assert (out[1].es_compromiso, out[1].es_contacto_efectivo, out[1].operador_final) == (True, True, "BOT_AUTOMATICO")
     assert (out[2].fecha_compromiso, out[2].monto_compromiso, out[2].es_contacto_efectivo) == (dt.date(2025, 6, 9), None, False)
     assert (out[3].fecha_compromiso, out[3].monto_compromiso) == (None, 15.5)
+
+
+def test_best_call_across_channels_by_place_in_the_channel(spark):
+    at = [dt.datetime(2025, 6, 2, h) for h in range(4)]
+    rows = [
+        (1, "BOT", at[1], 10, None), (1, "HUMANO", at[0], 900, 5.0),  # places 1/4 and 1/4: the promise decides
+        (2, "BOT", at[2], 20, None), (2, "BOT", at[1], 20, None), (2, "HUMANO", at[0], None, 9.0),
+        (3, "HUMANO", at[3], 901, None), (3, "BOT", at[3], 10, None),
+    ]
+    calls = spark.createDataFrame(
+        [(c, at_.date(), ch, at_, w, m) for c, ch, at_, w, m in rows],
+        "cod_luna long, fecha_gestion date, canal_origen string, timestamp_gestion timestamp_ntz, weight_original long, monto_compromiso double",
+    )
+    out = {r.cod_luna: tuple(r)[2:] for r in G.best_call_across_channels(calls).collect()}
+    assert out == {
+        1: ("HUMANO", at[0], 900, 5.0, 0.25, 1, 1), 2: ("BOT", at[1], 20, None, 0.75, 2, 0), 3: ("HUMANO", at[3], 901, None, 0.75, 1, 1),
+    }

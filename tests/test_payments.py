@@ -139,3 +139,21 @@ def test_open_promises(spark):
     asg = spark.createDataFrame(own, "cod_luna string, archivo string, cod_cuenta string, tipo_cartera string, fecha_vencimiento date, fecha_asignacion date")
     out = P.open_promises(spark.createDataFrame(calls, CALL_SCHEMA), spark.createDataFrame(paid, PAY_SCHEMA), asg, d)
     assert {tuple(r) for r in out.collect()} == {("TEMPRANA", "VCTO_05", 2, 1, 40.0), ("OTRAS", "MAS_25D", 0, 1, 0.0)}
+
+
+def test_recovery_cohorts(spark):
+    a, b = D(2025, 6, 1), D(2025, 6, 8)
+    debts = [
+        (a, "TEMPRANA", "X", True, 100.0, "AL VCTO"), (a, "TEMPRANA", "X", True, 80.0, "OTHER"), (a, "TEMPRANA", "Y", True, None, "OTHER"),
+        (b, "OTRAS", "X", True, 50.0, "OTHER"), (b, "OTRAS", "Z", False, 50.0, "OTHER"), (b, "OTRAS", None, True, 50.0, "OTHER"),
+    ]
+    paid = [("X", D(2025, 6, 7), 10.0), ("X", D(2025, 6, 7), 10.0), ("X", b, 5.0), ("Y", b, 1.0), ("X", D(2025, 5, 31), 7.0), ("Z", b, 9.0), ("X", D(2025, 6, 16), 9.0)]
+    out = P.recovery_cohorts(
+        spark.createDataFrame(debts, "fecha_asignacion date, tipo_cartera string, nro_documento string, es_medible boolean, monto_medible double, segmento_gestion string"),
+        spark.createDataFrame(paid, "nro_documento string, fecha_pago date, monto_cancelado double"), D(2025, 6, 15),
+    )
+    assert sorted(tuple(r) for r in out.collect()) == [
+        (a, "TEMPRANA", 0, 100.0, 15.0, 20.0, 20.0, 20.0, 2000 / 15), (a, "TEMPRANA", 1, 100.0, 15.0, 1.0, 21.0, 21.0, 140.0),
+        (a, "TEMPRANA", 2, 100.0, 15.0, 0.0, 21.0, 21.0, 140.0),
+        (b, "OTRAS", 0, 50.0, 10.0, 5.0, 5.0, 10.0, 50.0), (b, "OTRAS", 1, 50.0, 10.0, 0.0, 5.0, 10.0, 50.0),
+    ]
