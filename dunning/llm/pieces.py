@@ -24,7 +24,7 @@ _SPACE = "▁"
 _PARTS = re.compile(f"{_SPACE}*[^{_SPACE}]+|{_SPACE}+")
 #: A Python worker remembers the ids of at least this many parts that it met last, and of twice as many at most;
 #: about 250 bytes each.
-_CACHED = 150_000
+_CACHED = 300_000
 
 
 class Pieces:
@@ -40,6 +40,7 @@ class Pieces:
         self.scores, self.byte_ids, self.merges = scores, byte_ids, merges
         self.longest = max(map(len, scores), default=1)
         self.names = {i: piece for piece, (i, _) in scores.items()}
+        self.sizes = {-1: 1, **{i: len(piece) for piece, (i, _) in scores.items()}}  # -1: a character without a piece
         self.parts: dict[str, bytes] = {}
         self.older_parts: dict[str, bytes] = {}
         self.pairs: defaultdict[int, dict[int, bool]] = defaultdict(dict)  # by left piece, then right piece
@@ -141,7 +142,7 @@ class Pieces:
                 while len(alive) > 1:
                     end = max(alive)
                     alive.remove(end)
-                    alive.add(max(done, end - self._size(back[end])))
+                    alive.add(max(done, end - self.sizes[back[end]]))
                 meet = alive.pop()
                 if done < meet <= begin:
                     yield from self._path(back, done, meet)
@@ -149,14 +150,13 @@ class Pieces:
                     done = meet
         yield from self._path(back, done, n)
 
-    def _size(self, piece: int) -> int:
-        return 1 if piece < 0 else len(self.names[piece])
-
     def _path(self, back: dict[int, int], begin: int, end: int) -> list[tuple[int, int, int]]:
-        path = []
+        path, sizes = [], self.sizes
         while end > begin:
-            path.append((back[end], end - self._size(back[end]), end))
-            end = path[-1][1]
+            piece = back[end]
+            start = end - sizes[piece]
+            path.append((piece, start, end))
+            end = start
         return path[::-1]
 
     def _part(self, part: str) -> bytes:
