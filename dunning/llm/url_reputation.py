@@ -4,7 +4,8 @@ A host's share of bad pages is estimated from its labelled pages. Few labels
 say little, so the estimate is drawn towards that of the registered domain,
 which in turn is drawn towards that of the suffix, and that towards the share
 over all pages. How strongly depends on how much the groups of that level
-differ, which the data themselves tell.
+differ, which the data themselves tell. A host without labels is judged by the
+nearest of these levels that has some.
 """
 
 from __future__ import annotations
@@ -66,32 +67,33 @@ def _strength(groups: DataFrame) -> float:
     return (1 - correlation) / correlation
 
 
-def host_reputation(outcomes: DataFrame) -> tuple[DataFrame, float]:
+def host_reputation(hosts: DataFrame, outcomes: DataFrame) -> DataFrame:
     """The share of bad pages of every host, as a beta distribution.
 
-    ``outcomes`` has ``host`` and ``bad`` (boolean; NULL rows say nothing).
-    Returns ``host``, ``a`` and ``b`` of the posterior for each labelled host,
-    and the share over all pages.
+    ``hosts`` has each ``host`` once; ``outcomes`` has ``host`` and ``bad``
+    (boolean; NULL rows say nothing). Returns ``host``, ``a`` and ``b`` of the
+    posterior. A host without labels has the prior that its registered domain,
+    its suffix or all pages give; without any labels there are no rows.
     """
-    hosts = outcomes.where("bad IS NOT NULL AND host IS NOT NULL").groupBy("host").agg(
+    labelled = outcomes.where("bad IS NOT NULL AND host IS NOT NULL").groupBy("host").agg(
         F.count("*").alias("n"), F.sum(F.col("bad").cast("bigint")).alias("bad")
-    ).withColumns({"domain": _domain(F.col("host")), "suffix": _suffix(F.col("host"))})
+    )
+    named = {"domain": _domain(F.col("host")), "suffix": _suffix(F.col("host"))}
     sums = [F.sum("n").alias("n"), F.sum("bad").alias("bad")]
-    domains = hosts.groupBy("domain", "suffix").agg(*sums)
+    domains = labelled.withColumns(named).groupBy("domain", "suffix").agg(*sums)
     suffixes = domains.groupBy("suffix").agg(*sums)
     total = suffixes.agg(*sums).first()
-    overall = total.bad / total.n if total.n else 0.0
-    k = [_strength(level) for level in (suffixes, domains, hosts)]
+    overall = F.lit(total.bad / total.n if total.n else None).cast("double")
+    k = [_strength(level) for level in (suffixes, domains, labelled)]
 
     def drawn(prior: Column, strength: float) -> Column:
         return (F.col("bad") + prior * strength) / (F.col("n") + strength)
 
-    by_suffix = suffixes.select("suffix", drawn(F.lit(overall), k[0]).alias("prior"))
-    by_domain = domains.join(by_suffix, "suffix").select("domain", drawn(F.col("prior"), k[1]).alias("prior"))
-    posterior = hosts.join(by_domain, "domain").select(
-        "host", (F.col("bad") + F.col("prior") * k[2]).alias("a"), (F.col("n") - F.col("bad") + (1 - F.col("prior")) * k[2]).alias("b")
-    )
-    return posterior, overall
+    by_suffix = suffixes.select("suffix", drawn(overall, k[0]).alias("of_suffix"))
+    by_domain = domains.join(by_suffix, "suffix").select("domain", drawn(F.col("of_suffix"), k[1]).alias("of_domain"))
+    known = hosts.withColumns(named).join(labelled, "host", "left").join(by_domain, "domain", "left").join(by_suffix, "suffix", "left")
+    prior, n, bad = F.coalesce("of_domain", "of_suffix", overall), F.coalesce("n", F.lit(0)), F.coalesce("bad", F.lit(0))
+    return known.where(prior.isNotNull()).select("host", (bad + prior * k[2]).alias("a"), (n - bad + (1 - prior) * k[2]).alias("b"))
 
 
 def lower_bound(a: Column, b: Column, deviations: float) -> Column:
@@ -113,13 +115,15 @@ def filter_urls(
 
     ``outcomes`` has the ``url`` and ``bad`` flag of labelled pages. The
     longest rule that fits decides. Otherwise a page is blocked when its
-    host's share of bad pages is above ``most_bad`` even at the lower bound;
-    hosts without labels, and URLs without a host, are allowed. Returns
+    host's share of bad pages is above ``most_bad`` even at the lower bound.
+    A host without labels is judged by its registered domain, or else its
+    suffix, or else all pages; URLs without a host are allowed. Returns
     ``page_id``, ``host``, ``path``, ``rule``, ``verdict`` and ``bad_share``.
     """
     host, path = url_parts(pages[url])
     rows = pages.select(pages[page_id].alias("page_id"), host.alias("host"), path.alias("path"))
-    posterior, _ = host_reputation(outcomes.select(url_parts(outcomes["url"])[0].alias("host"), "bad").where("host <> ''"))
+    labelled = outcomes.select(url_parts(outcomes["url"])[0].alias("host"), "bad").where("host <> ''")
+    posterior = host_reputation(rows.where("host <> ''").select("host").distinct(), labelled)
     bounds = posterior.select("host", lower_bound(F.col("a"), F.col("b"), deviations).alias("bad_share"))
     rule, verdict = fitting_rule(F.col("host"), F.col("path"), rules)
     judged = F.when(F.col("bad_share") > most_bad, "block").otherwise("allow")

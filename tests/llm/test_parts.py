@@ -120,6 +120,18 @@ def test_a_bad_host_is_blocked_and_its_neighbour_is_not(spark):
     assert {r.host: r.verdict for r in out} == {"bad.site.org": "block", "good.site.org": "allow", "new.site.org": "allow"}
 
 
+def test_a_host_without_labels_is_judged_by_the_nearest_level_with_some(spark):
+    labelled = [(f"http://h{h}.{site}/{i}", site.startswith("bad") and i > 0) for site in ("bad.com", "good.com", "bad.net", "fine.org") for h in range(4) for i in range(20)]
+    outcomes = spark.createDataFrame(labelled, "url string, bad boolean")
+    expected = {"new.bad.com": "block", "bad.com": "block", "new.good.com": "allow", "other.net": "block", "other.org": "allow", "": "allow"}
+    pages = spark.createDataFrame([(i, f"http://{h}/") for i, h in enumerate(expected)], "page_id long, url string")
+    out = filter_urls(pages, outcomes, []).collect()
+    assert {r.host: r.verdict for r in out} == expected
+    assert {r.host for r in out if r.bad_share is None} == {""}
+    unlabelled = filter_urls(pages, outcomes.limit(0), []).collect()
+    assert {(r.verdict, r.bad_share) for r in unlabelled} == {("allow", None)}
+
+
 def test_one_more_shard_moves_rows_only_into_itself():
     keys = np.random.default_rng(0).integers(0, 2**63, 20_000).astype(np.uint64)
     before, after = sharding.jump_hash(keys, 8), sharding.jump_hash(keys, 9)
