@@ -87,24 +87,27 @@ def write_archives(
 def _parsed(rows: Iterator[tuple[str, bytes]]) -> Iterator[tuple[dict[str, str], bytes]]:
     """The header fields and block of every record, from what stands between the marks ``WARC/1.`` of each file.
 
-    A mark inside a block only looks like the start of a record: the block is
-    then shorter than its header says, and goes on with what follows.
+    A mark inside a header or block only looks like the start of a record: the
+    header then has no empty line yet, or the block is shorter than its header
+    says, and goes on with what follows.
     """
-    file, fields, block, size = None, None, bytearray(), 0
+    file, fields, held, size = None, None, None, 0
     for path, value in rows:
-        if fields is not None and path == file:
-            block += _MARK.encode() + value
-        elif fields is not None:
+        if held is not None and path == file:
+            held += _MARK.encode() + value
+        elif held is not None:
             raise ValueError(f"{file} ends within a record")
         elif value:
-            head, _, rest = value.partition(b"\r\n\r\n")
+            file, held = path, bytearray(value)
+        if held is not None and fields is None and b"\r\n\r\n" in value:  # no mark can stand across the empty line
+            head, _, held = held.partition(b"\r\n\r\n")
             lines = (x.partition(b":") for x in head.split(b"\r\n")[1:])
             fields = {k.strip().lower().decode(): v.strip().decode(errors="replace") for k, _, v in lines}
-            file, block, size = path, bytearray(rest), int(fields["content-length"])
-        if fields is not None and len(block) >= size:
-            yield fields, bytes(block[:size])
-            fields = None
-    if fields is not None:
+            size = int(fields["content-length"])
+        if fields is not None and len(held) >= size:
+            yield fields, bytes(held[:size])
+            fields = held = None
+    if held is not None:
         raise ValueError(f"{file} ends within a record")
 
 

@@ -26,7 +26,8 @@ def folder(spark, tmp_path_factory):
     spark.createDataFrame(items, "item_id long, text string").write.parquet(f"{path}/benchmark.parquet")
     big = "<p>WARC/1.1\r\nWARC-Type: response\r\n\r\n" + "é" * 50_000
     pages = [(1, "http://a.example.com/en/x?q=1", big), (2, "HTTPS://B.Example.COM", big), (3, None, None), (4, "no scheme", "<p>small"), (5, "x://example.net/fr/#a/b", "<p>small"),
-             (6, "http://www.example.com/en/", "x" * 100), (0, "http://x.net/es/\r\nbad", "x" * 100), (6, "http://www.example.com/en/", "x" * 100), (7, "http://example.com/en", "")]
+             (6, "http://www.example.com/en/", "x" * 100), (0, "http://x.net/es/\r\nbad", "x" * 100), (6, "http://www.example.com/en/", "x" * 100), (7, "http://example.com/en", ""),
+             (8, "http://example.org/WARC/1.WARC/1.1?q=WARC/1.", "<p>the mark of a record in the url")]
     spark.createDataFrame(pages, "page_id long, url string, html string").write.parquet(f"{path}/pages.parquet")
     spark.createDataFrame([(1, 0, 1), (2, None, None), (5, 1, 0)], "doc_id long, quality int, toxic int").write.parquet(f"{path}/labels.parquet")
     return path

@@ -5,6 +5,7 @@ from collections import Counter
 import brute
 import pytest
 from dunning.llm import jobs
+from dunning.llm.warc import read_records, write_archives
 
 
 def rows(df, *columns):
@@ -53,6 +54,13 @@ def test_archives_round_trip(spark, folder):
     assert rows(out, "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to") == Counter(brute.captures(pages))
 
 
+def test_archives_keep_urls_with_the_mark_of_a_record(spark, folder, tmp_path):
+    pages = spark.read.parquet(f"{folder}/pages.parquet").where("url LIKE '%WARC/1.%'")
+    write_archives(pages, f"{tmp_path}/warc", captured="2025-06-30T00:00:00Z")
+    found = read_records(spark, f"{tmp_path}/warc")
+    assert rows(found, "page_id", "url") == rows(pages, "page_id", "url") != Counter()
+
+
 def test_shards(spark, folder, docs):
     out = jobs.sharded_documents(spark, folder).collect()
     assert Counter((r.doc_id or 0, r.size, r.text_crc32) for r in out) == Counter((i, len((t or "").encode()) + 1, brute.crc(t)) for i, t in docs)
