@@ -131,10 +131,12 @@ def near_links(fps: DataFrame, max_bits: int) -> DataFrame:
 def near_duplicates(
     docs: DataFrame, words: int = 3, max_bits: int = 3, doc_id: str = "doc_id", text: str = "text"
 ) -> DataFrame:
-    """The row key, ``_fp`` and ``_group`` of every row.
+    """The row key, ``_fp``, ``_root`` and ``_group`` of every row.
 
     Rows whose fingerprints differ in at most ``max_bits`` bits are linked;
-    ``_group`` is the smallest id that links lead to (a NULL id counts as 0).
+    ``_root`` is the least fingerprint that links lead to, and ``_group`` the
+    smallest id (a NULL id counts as 0). Where ids repeat, rows that are not
+    linked can share a ``_group``, but never a ``_root``.
     Texts without words have fingerprint 0 and link like any other.
     """
     prints = cut_lineage(fingerprints(docs, words, doc_id, text))
@@ -144,7 +146,7 @@ def near_duplicates(
         "_fp", "_least", F.coalesce("root", "_fp").alias("_root")
     )
     groups = rooted.groupBy("_root").agg(F.min("_least").alias("_group"))
-    return prints.join(rooted.join(groups, "_root").select("_fp", "_group"), "_fp").select(*KEY, "_fp", "_group")
+    return prints.join(rooted.join(groups, "_root").select("_fp", "_root", "_group"), "_fp").select(*KEY, "_fp", "_root", "_group")
 
 
 def one_per_group(
@@ -152,7 +154,7 @@ def one_per_group(
 ) -> DataFrame:
     """``docs`` with one row of each group of near-duplicates: the one with the smallest id."""
     found = near_duplicates(docs, words, max_bits, doc_id, text)
-    chosen = found.groupBy("_group").agg(F.min(F.struct(*KEY)).alias("k")).select("k.*").distinct()
+    chosen = found.groupBy("_root").agg(F.min(F.struct(*KEY)).alias("k")).select("k.*").distinct()
     # Exact repeats of a chosen row share its key; the first of them stands for all.
     rows = packed(docs, doc_id, text).join(chosen, KEY)
     return rows.groupBy(*KEY).agg(F.first("_row").alias("_row")).select("_row.*")
