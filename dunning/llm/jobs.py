@@ -7,22 +7,28 @@ by which results can be followed without moving texts.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dunning.functions.lineage import checkpoint_dir
+from dunning.functions.joins import null_safe_join
+from dunning.functions.lineage import checkpoint_dir, cut_lineage
 from dunning.llm.decontamination import benchmark_hits, words_hit
 from dunning.llm.language_id import LanguageModel, fit_languages, identify
 from dunning.llm.licenses import scan_licenses
 from dunning.llm.line_dedup import drop_repeated_lines
 from dunning.llm.nearest import nearest_neighbours, usable_vectors
+from dunning.llm.packing import pack_documents
 from dunning.llm.pieces import encode_and_verify
+from dunning.llm.rows import own_id
 from dunning.llm.sharding import assign_shards
 from dunning.llm.simhash import near_duplicates
+from dunning.llm.spelling import count_words, spelling_forms
 from dunning.llm.url_reputation import filter_urls
+from dunning.llm.vector_codes import compress_vectors
 from dunning.llm.warc import capture_index, read_records, reassemble, write_archives
 
 #: Phrases that name a license family wherever they stand.
@@ -81,7 +87,7 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """SimHash fingerprint of every document and the smallest id among its near-duplicates."""
     found = near_duplicates(_table(spark, folder, "documents"))
     return found.select(
-        F.col("_id").alias("doc_id"), F.lpad(F.lower(F.hex("_fp")), 16, "0").alias("fingerprint"), F.col("_group").alias("component_id")
+        own_id().alias("doc_id"), F.lpad(F.lower(F.hex("_fp")), 16, "0").alias("fingerprint"), F.col("_group").alias("component_id")
     )
 
 
@@ -101,7 +107,7 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     items = F.coalesce("_items", F.array().cast("array<string>"))
     hit = words_hit().cast("bigint")
     return found.select(
-        F.col("_id").alias("doc_id"), F.col("_words").alias("n_words"), hit.alias("n_hit"), F.size(items).cast("bigint").alias("n_items"),
+        own_id().alias("doc_id"), F.col("_words").alias("n_words"), hit.alias("n_hit"), F.size(items).cast("bigint").alias("n_items"),
         F.sha2(F.array_join(F.array_sort(items), ",").cast("binary"), 256).alias("items_sha256"), (hit > 0).alias("contaminated"),
     )
 
@@ -154,3 +160,28 @@ def sharded_documents(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", (F.octet_length(text) + 1).cast("bigint").alias("size"), F.crc32(text).alias("text_crc32"), F.lit("key").alias("law")
     )
     return assign_shards(rows, "doc_id", 8)
+
+
+def packed_documents(spark: SparkSession, folder: str, tokenizer: str | None = None) -> DataFrame:
+    """Where the tokens of every document stand in training sequences of 1024, piece by piece, with a checksum of the ids.
+
+    ``tokenizer`` is the path of a byte-level tokenizer, by default ``byte_bpe_50k.json`` in the folder that TOKENIZER_DIR names.
+    """
+    with open(tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as f:
+        pieces = pack_documents(_table(spark, folder, "documents"), f.read())
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def coded_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding as four bytes, what that loses, alone and over its label, and a digest of the codebooks."""
+    coded, books = compress_vectors(_table(spark, folder, "embeddings"))
+    entries = "" if books is None else ",".join(map(str, books.ravel().tolist()))
+    rows = cut_lineage(coded.select("_row.vec_id", "_row.label", F.lower(F.hex("_code")).alias("code"), F.col("_error").alias("error")))
+    labels = rows.groupBy("label").agg(F.try_sum("error").alias("label_error"))
+    digest = F.lit(hashlib.sha256(entries.encode()).hexdigest())
+    return null_safe_join(rows, labels, ["label"]).select("vec_id", "code", "error", "label_error", digest.alias("codebooks_sha256"))
+
+
+def usual_spellings(docs: DataFrame) -> DataFrame:
+    """The usual form of every word of seven characters or more that the texts hold at least twice."""
+    return spelling_forms(count_words(docs))

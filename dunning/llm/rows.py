@@ -1,8 +1,9 @@
 """Row identity and tokenising shared by the operators of this package.
 
 Ids in crawled tables can be NULL or repeat with another text. A row is
-therefore known by its id and a 64-bit hash of its text; rows that agree in
-both hold the same text, so any result for one holds for the other.
+therefore known by its id and a 63-bit hash of its text; rows that agree in
+both hold the same text, so any result for one holds for the other. Ids must be
+whole numbers.
 """
 
 from __future__ import annotations
@@ -21,13 +22,19 @@ WORDS = bytes(
 
 
 def row_key(doc_id: Column, text: Column) -> list[Column]:
-    """``_id`` (NULL: 0) and ``_text_key``, which also tells a NULL id from 0 and a NULL text from an empty one."""
+    """``_id`` (NULL: 0) and ``_text_key``, which also tells a NULL id (it is odd then) from 0 and a NULL text from an empty one."""
+    hashed = F.xxhash64(F.coalesce(text, F.lit("")), text.isNull())
     return [
         F.coalesce(doc_id.cast("bigint"), F.lit(0)).alias("_id"),
-        F.xxhash64(F.coalesce(text, F.lit("")), doc_id.isNull(), text.isNull()).alias("_text_key"),
+        hashed.bitwiseAND(~1).bitwiseOR(doc_id.isNull().cast("bigint")).alias("_text_key"),
     ]
 
 
+def own_id() -> Column:
+    """The id that a row key was made from, NULL included."""
+    return F.when(F.col("_text_key").bitwiseAND(1) == 0, F.col("_id"))
+
+
 def keyed(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """The row key and the text as ``_bytes`` (UTF-8; NULL: empty); no other column, so no name can clash."""
     body = F.coalesce(docs[text], F.lit("")).cast("binary").alias("_bytes")

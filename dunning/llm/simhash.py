@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from dunning.functions.lineage import cut_lineage
 from dunning.llm.components import connected_components
-from dunning.llm.rows import KEY, keyed, packed
+from dunning.llm.rows import KEY, keyed, own_id, packed
 
 _CHUNK = 1 << 16
 
@@ -135,12 +135,12 @@ def near_duplicates(
 
     Rows whose fingerprints differ in at most ``max_bits`` bits are linked;
     ``_root`` is the least fingerprint that links lead to, and ``_group`` the
-    smallest id (a NULL id counts as 0). Where ids repeat, rows that are not
+    smallest id (NULL if none has one). Where ids repeat, rows that are not
     linked can share a ``_group``, but never a ``_root``.
     Texts without words have fingerprint 0 and link like any other.
     """
     prints = cut_lineage(fingerprints(docs, words, doc_id, text))
-    distinct = prints.groupBy("_fp").agg(F.min("_id").alias("_least"))
+    distinct = prints.groupBy("_fp").agg(F.min(own_id()).alias("_least"))
     roots = connected_components(near_links(distinct.select("_fp"), max_bits))
     rooted = distinct.join(roots, distinct["_fp"] == roots["node"], "left").select(
         "_fp", "_least", F.coalesce("root", "_fp").alias("_root")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import math
 import re
 import zlib
 from collections import defaultdict
@@ -31,17 +32,17 @@ def license_places(text: str | None, phrases: dict[str, str]) -> tuple:
 
 
 def repeated_lines(docs: list[tuple[int, str | None]]) -> list[tuple]:
-    """doc_id, n_lines, n_dropped, kept_sha256 of each row."""
+    """doc_id, n_lines, n_dropped, kept_sha256 of each row; documents without an id count as one, with id 0."""
     key = lambda line: line.strip(" \t\n\r\v\f").translate(UPPER)
     holders = defaultdict(set)
     for i, text in docs:
         for line in (text or "").split("\n"):
             if len(key(line)) >= 40:
-                holders[key(line)].add(i)
+                holders[key(line)].add(i or 0)
     out = []
     for i, text in docs:
         lines = (text or "").split("\n")
-        kept = [x for x in lines if len(holders.get(key(x), ())) < 5 or i == max(holders[key(x)])]
+        kept = [x for x in lines if len(holders.get(key(x), ())) < 5 or (i or 0) == max(holders[key(x)])]
         out.append((i, len(lines), len(lines) - len(kept), sha("\n".join(kept))))
     return out
 
@@ -55,11 +56,11 @@ def simhash(text: str | None) -> int:
     return sum(1 << b for b in range(64) if 2 * sum(h >> b & 1 for h in hashes) > len(hashes))
 
 
-def components(fingerprints: list[tuple[int, int]], bits: int = 3) -> dict[int, int]:
-    """fingerprint: the smallest id in reach, comparing all pairs."""
+def components(fingerprints: list[tuple[int | None, int]], bits: int = 3) -> dict[int, int | None]:
+    """fingerprint: the smallest id in reach, comparing all pairs; None where no row in reach has one."""
     ids = {}
     for i, fp in fingerprints:
-        ids[fp] = min(i, ids.get(fp, i))
+        ids[fp] = min(np.inf if i is None else i, ids.get(fp, np.inf))
     fps = np.array(list(ids), np.uint64)
     root = list(range(len(fps)))
 
@@ -74,7 +75,7 @@ def components(fingerprints: list[tuple[int, int]], bits: int = 3) -> dict[int,
     least = {}
     for i, fp in enumerate(fps.tolist()):
         least[find(i)] = min(ids[fp], least.get(find(i), ids[fp]))
-    return {fp: least[find(i)] for i, fp in enumerate(fps.tolist())}
+    return {fp: None if least[find(i)] == np.inf else least[find(i)] for i, fp in enumerate(fps.tolist())}
 
 
 def leaks(docs: list[tuple[int, str | None]], items: list[tuple[int, str | None]]) -> list[tuple]:
@@ -129,3 +130,54 @@ def neighbours(vectors: dict[int, list[float]], queries: list[int], k: int = 10)
 
 def crc(text: str | None) -> int:
     return zlib.crc32((text or "").encode())
+
+
+def compressed(rows: list[tuple], parts: int = 4, entries: int = 256, rounds: int = 4) -> tuple[list[tuple], list]:
+    """(vec_id, code, error, label_error) of each row (vec_id, vector, label), and the codebooks, in Python's own integers."""
+    kept = [(i, [math.floor(1024 * x) for x in v], label) for i, v, label in rows if v is not None and all(x is not None and math.isfinite(x) for x in v)]
+    kept.sort(key=lambda r: r[0])
+    size = len(kept[0][1]) // parts
+    cut = lambda v, p: v[p * size : (p + 1) * size]
+    books = [[cut(v, p) for _, v, _ in kept[:entries]] for p in range(parts)]
+
+    def nearest(x, book):
+        return min((sum((a - b) ** 2 for a, b in zip(x, entry)), k) for k, entry in enumerate(book))
+
+    for _ in range(rounds):
+        for p, book in enumerate(books):
+            members = defaultdict(list)
+            for _, v, _ in kept:
+                members[nearest(cut(v, p), book)[1]].append(cut(v, p))
+            for k, own in members.items():
+                book[k] = [sum(x) // len(own) for x in zip(*own)]
+    out, labels = [], defaultdict(int)
+    for i, v, label in kept:
+        found = [nearest(cut(v, p), books[p]) for p in range(parts)]
+        out.append((i, "".join(f"{k:02x}" for _, k in found), sum(d for d, _ in found), label))
+        labels[label] += out[-1][2]
+    return [(i, code, error, labels[label]) for i, code, error, label in out], books
+
+
+def near(a: str, b: str) -> bool:
+    """Whether the words differ by exactly one inserted, deleted or replaced character."""
+    if len(a) > len(b):
+        a, b = b, a
+    if len(a) == len(b):
+        return sum(x != y for x, y in zip(a, b)) == 1
+    return len(b) == len(a) + 1 and any(b[:i] + b[i + 1 :] == a for i in range(len(b)))
+
+
+def spellings(counts: dict[str, int], times: int = 10) -> set[tuple]:
+    """word, form, root, n, n_near, form_n of each word, comparing all pairs."""
+    found = {}
+    for word, n in counts.items():
+        others = [(-m, other) for other, m in counts.items() if near(word, other)]
+        best = min(others, default=(0, None))
+        found[word] = (best[1] if others and -best[0] >= times * n else None, len(others))
+    out = set()
+    for word, (form, n_near) in found.items():
+        root = word
+        while found[root][0]:
+            root = found[root][0]
+        out.add((word, form, root, counts[word], n_near, counts.get(form)))
+    return out

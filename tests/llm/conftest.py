@@ -1,6 +1,7 @@
 import os
 import sys
 
+import numpy as np
 import pytest
 
 sys.path.insert(0, os.path.dirname(os.path.abspath(__file__)))
@@ -30,20 +31,26 @@ def folder(spark, tmp_path_factory):
              (8, "http://example.org/WARC/1.WARC/1.1?q=WARC/1.", "<p>the mark of a record in the url")]
     spark.createDataFrame(pages, "page_id long, url string, html string").write.parquet(f"{path}/pages.parquet")
     spark.createDataFrame([(1, 0, 1), (2, None, None), (5, 1, 0)], "doc_id long, quality int, toxic int").write.parquet(f"{path}/labels.parquet")
+    # Ten clusters of vectors, one of them most of the rows, and rows that hold no usable vector.
+    g = np.random.default_rng(4)
+    centres = g.normal(size=(10, 8))
+    vectors = [(i, (centres[0 if i % 3 else i % 10] + g.normal(size=8) / 50).astype(np.float32).tolist(), i % 7 or None) for i in range(1300)]
+    vectors += [(2000 + i, vectors[1][1], 1) for i in range(30)]
+    vectors += [(3000, None, 1), (3001, [None] + [1.0] * 7, 1), (3002, [float("nan")] * 8, None), (3003, [float("-inf")] + [0.0] * 7, 2), (3100, [0.0] * 8, None)]
+    spark.createDataFrame(vectors, "vec_id long, embedding array<float>, label int").repartition(3).write.parquet(f"{path}/embeddings.parquet")
     return path
 
 
 @pytest.fixture(scope="session")
 def docs(spark, folder):
-    """(doc_id, text) of every document, a NULL id as 0."""
-    return [(r.doc_id or 0, r.text) for r in spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text").collect()]
+    """(doc_id, text) of every document."""
+    return [(r.doc_id, r.text) for r in spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text").collect()]
 
 
 @pytest.fixture(scope="session")
 def empty(spark, folder, tmp_path_factory):
     """The same tables without rows."""
     path = str(tmp_path_factory.mktemp("empty"))
-    for name in ("documents", "benchmark", "pages", "labels"):
+    for name in ("documents", "benchmark", "pages", "labels", "embeddings"):
         spark.read.parquet(f"{folder}/{name}.parquet").limit(0).write.parquet(f"{path}/{name}.parquet")
-    spark.createDataFrame([], "vec_id long, embedding array<float>").write.parquet(f"{path}/embeddings.parquet")
     return path

@@ -10,10 +10,12 @@ from dunning.llm.language_id import fit_languages, identify
 from dunning.llm.licenses import scan_licenses
 from dunning.llm.line_dedup import drop_repeated_lines
 from dunning.llm.nearest import nearest_neighbours, usable_vectors
+from dunning.llm.packing import PackingPlan
 from dunning.llm.pieces import Pieces
 from dunning.llm.simhash import near_links
 from dunning.llm.components import connected_components
 from dunning.llm.url_reputation import filter_urls
+from dunning.llm.vector_codes import exact_products
 
 
 def test_links_connect_all_fingerprints_in_reach(spark):
@@ -138,3 +140,26 @@ def test_one_more_shard_moves_rows_only_into_itself():
     assert ((before == after) | (after == 8)).all()
     assert abs((after == 8).mean() - 1 / 9) < 0.01
     assert np.bincount(before, minlength=8).min() > 2200
+
+
+def test_most_pieces_are_packed_uncut():
+    lengths = np.random.default_rng(1).integers(1, 256, 40_000)
+    histogram = np.bincount(np.append(lengths, [256] * 9 + [1] * 5_000), minlength=257)
+    plan = PackingPlan(histogram, 256)
+    length = np.repeat(np.arange(257), histogram)
+    rank = np.arange(len(length)) - np.searchsorted(length, length)
+    piece, begin, size, sequence, offset = plan.places(length, rank)
+    assert (np.bincount(piece, size) == length).all()
+    filled = np.bincount(sequence, size).astype(int)
+    assert (filled[filled < 256] & (filled[filled < 256] - 1) == 0).all() and (filled < 256).sum() <= 8
+    order = np.lexsort((offset, sequence))
+    start = np.cumsum(size[order]) - size[order]
+    assert (offset[order] == start - (np.cumsum(filled) - filled)[sequence[order]]).all()
+    assert (size == length[piece]).mean() > 0.95
+
+
+def test_products_of_large_numbers_are_exact():
+    r = random.Random(8)
+    for bits in (3, 20, 27, 29):
+        a, b = ([[r.randrange(-(1 << bits), 1 << bits) for _ in range(16)] for _ in range(n)] for n in (5, 7))
+        assert exact_products(np.array(a), np.array(b)).tolist() == [[sum(x * y for x, y in zip(u, v)) for v in b] for u in a]
