@@ -13,7 +13,7 @@ a length goes, and its size depends on the window alone.
 
 from __future__ import annotations
 
-import re
+import os
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -26,10 +26,7 @@ from pyspark.sql import types as T
 from dunning.functions.lineage import cut_lineage
 
 _SHIFT = 44  # a piece's length and its rank among the pieces of that length, in one number
-#: White space and what follows it up to the next white space; no token goes beyond. The four
-#: characters from \x1c on are white space to Python but not to the tokenizer.
-_RUN = re.compile(r"[^\S\x1c-\x1f]*[\S\x1c-\x1f]+|\s+")
-_LONG_RUN, _MOST_RUNS = 64, 200_000
+_LONG_WORD, _MOST_WORDS = 64, 500_000
 #: Documents whose pieces are handed on at once.
 _STEP = 256
 
@@ -125,8 +122,12 @@ class PackingPlan:
         return tuple(np.concatenate(x) for x in zip(kept, cut))
 
 
-class _Runs(dict):
-    """The ids, as bytes, of runs of text, each asked from the tokenizer once while there is room."""
+class _Words(dict):
+    """The ids, as bytes, of words with a space before them, each asked from the tokenizer once while there is room.
+
+    A token has white space at its beginning only, so text can be cut before
+    any space that has no other white space on its left.
+    """
 
     def __init__(self, tokenizer: str):
         from tokenizers import Tokenizer
@@ -135,22 +136,32 @@ class _Runs(dict):
         self.tokenizer.encode_special_tokens = True  # their names in a text are text
         self.type = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
 
-    def __missing__(self, run: str) -> bytes:
-        ids = np.array(self.tokenizer.encode(run, add_special_tokens=False).ids, self.type).tobytes()
-        if len(run) <= _LONG_RUN:
-            if len(self) >= _MOST_RUNS:
-                self.clear()
-            self[run] = ids
-        return ids
-
-    def encode(self, text: str) -> bytes:
-        return b"".join(map(self.__getitem__, _RUN.findall(text)))
+    def _ids(self, texts: list[str]) -> list[bytes]:
+        return [np.array(e.ids, self.type).tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """The ids of every text."""
+        parts = [t.split(" ") for t in texts]
+        new = [w for w in set().union(*parts) - self.keys() if w and not w[-1].isspace()]
+        self.update(zip(new, self._ids([f" {w}" for w in new])))
+        out = self._ids([first for first, *_ in parts])
+        for i, (first, *words) in enumerate(parts):
+            if words:
+                try:
+                    out[i] = b"".join([out[i], *map(self.__getitem__, words)]) if first and not first[-1].isspace() else self._ids([texts[i]])[0]
+                except KeyError:  # white space before a space
+                    out[i] = self._ids([texts[i]])[0]
+        # Common words come early, and they stay.
+        for w in new if len(self) > _MOST_WORDS else [w for w in new if len(w) > _LONG_WORD]:
+            del self[w]
+        return out
 
 
 @lru_cache(maxsize=1)
-def _runs(tokenizer: str) -> _Runs:
+def _words(tokenizer: str) -> _Words:
     """Kept from task to task of a worker."""
-    return _Runs(tokenizer)
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core
+    return _Words(tokenizer)
 
 
 def _ranks(values: np.ndarray, seen: np.ndarray) -> np.ndarray:
@@ -177,11 +188,11 @@ def pack_documents(
     model = docs.sparkSession.sparkContext.broadcast(tokenizer)
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        runs, seen = _runs(model.value), np.zeros(window + 1, np.int64)
-        end, width = np.array([end_id], runs.type).tobytes(), runs.type.itemsize
+        words, seen = _words(model.value), np.zeros(window + 1, np.int64)
+        end, width = np.array([end_id], words.type).tobytes(), words.type.itemsize
         for whole in batches:
             for b in (whole.slice(i, _STEP) for i in range(0, len(whole), _STEP)):
-                ids = [runs.encode(t or "") + end for t in b.column(2).to_pylist()]
+                ids = [x + end for x in words.encode([t or "" for t in b.column(2).to_pylist()])]
                 tokens = np.array([len(x) // width for x in ids])
                 pieces = [x[i : i + window * width] for x in ids for i in range(0, len(x), window * width)]
                 row = np.repeat(np.arange(len(ids)), -(-tokens // window))
@@ -208,7 +219,7 @@ def pack_documents(
     ranked = pieces.join(counts.select("length", "part", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("before")), ["length", "part"])
 
     def placed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        dtype = _runs(model.value).type
+        dtype = _words(model.value).type
         for b in batches:
             ids, start = b.column(1).to_pylist(), b.column(2).to_numpy()
             piece, begin, size, sequence, offset = plan.value.places(b.column(3).to_numpy(), b.column(4).to_numpy())
