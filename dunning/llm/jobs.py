@@ -162,13 +162,15 @@ def sharded_documents(spark: SparkSession, folder: str) -> DataFrame:
     return assign_shards(rows, "doc_id", 8)
 
 
-def packed_documents(spark: SparkSession, folder: str, tokenizer: str | None = None) -> DataFrame:
-    """Where the tokens of every document stand in training sequences of 1024, piece by piece, with a checksum of the ids.
+def byte_ranks(path: str | None = None) -> bytes:
+    """The vocabulary file at ``path``, by default ``byte_bpe_50k.tiktoken`` in the folder that TOKENIZER_DIR names."""
+    with open(path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"), "rb") as f:
+        return f.read()
 
-    ``tokenizer`` is the path of a byte-level tokenizer, by default ``byte_bpe_50k.json`` in the folder that TOKENIZER_DIR names.
-    """
-    with open(tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as f:
-        pieces = pack_documents(_table(spark, folder, "documents"), f.read())
+
+def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Where the tokens of every document stand in training sequences of 1024, piece by piece, with a checksum of the ids."""
+    pieces = pack_documents(_table(spark, folder, "documents"), byte_ranks())
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
 
 

@@ -13,12 +13,13 @@ a length goes, and its size depends on the window alone.
 
 from __future__ import annotations
 
-import os
+import base64
 from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -26,7 +27,8 @@ from pyspark.sql import types as T
 from dunning.functions.lineage import cut_lineage
 
 _SHIFT = 44  # a piece's length and its rank among the pieces of that length, in one number
-_LONG_WORD, _MOST_WORDS = 64, 500_000
+#: How the vocabulary's tokenizer splits a text before it merges bytes.
+_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 #: Documents whose pieces are handed on at once.
 _STEP = 256
 
@@ -122,46 +124,11 @@ class PackingPlan:
         return tuple(np.concatenate(x) for x in zip(kept, cut))
 
 
-class _Words(dict):
-    """The ids, as bytes, of words with a space before them, each asked from the tokenizer once while there is room.
-
-    A token has white space at its beginning only, so text can be cut before
-    any space that has no other white space on its left.
-    """
-
-    def __init__(self, tokenizer: str):
-        from tokenizers import Tokenizer
-
-        self.tokenizer = Tokenizer.from_str(tokenizer)
-        self.tokenizer.encode_special_tokens = True  # their names in a text are text
-        self.type = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
-
-    def _ids(self, texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, self.type).tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """The ids of every text."""
-        parts = [t.split(" ") for t in texts]
-        new = [w for w in set().union(*parts) - self.keys() if w and not w[-1].isspace()]
-        self.update(zip(new, self._ids([f" {w}" for w in new])))
-        out = self._ids([first for first, *_ in parts])
-        for i, (first, *words) in enumerate(parts):
-            if words:
-                try:
-                    out[i] = b"".join([out[i], *map(self.__getitem__, words)]) if first and not first[-1].isspace() else self._ids([texts[i]])[0]
-                except KeyError:  # white space before a space
-                    out[i] = self._ids([texts[i]])[0]
-        # Common words come early, and they stay.
-        for w in new if len(self) > _MOST_WORDS else [w for w in new if len(w) > _LONG_WORD]:
-            del self[w]
-        return out
-
-
 @lru_cache(maxsize=1)
-def _words(tokenizer: str) -> _Words:
-    """Kept from task to task of a worker."""
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core
-    return _Words(tokenizer)
+def byte_tokenizer(ranks: bytes) -> tiktoken.Encoding:
+    """The byte-level tokenizer of a file with a token in base64 and its id in each line; kept from task to task of a worker."""
+    ids = {base64.b64decode(token): int(i) for token, i in map(bytes.split, ranks.splitlines())}
+    return tiktoken.Encoding("ranks", pat_str=_SPLIT, mergeable_ranks=ids, special_tokens={})
 
 
 def _ranks(values: np.ndarray, seen: np.ndarray) -> np.ndarray:
@@ -174,25 +141,26 @@ def _ranks(values: np.ndarray, seen: np.ndarray) -> np.ndarray:
 
 
 def pack_documents(
-    docs: DataFrame, tokenizer: str, window: int = 1024, end_id: int = 0, doc_id: str = "doc_id", text: str = "text"
+    docs: DataFrame, ranks: bytes, window: int = 1024, end_id: int = 0, doc_id: str = "doc_id", text: str = "text"
 ) -> DataFrame:
     """Lay the ids of all documents, each ended by ``end_id``, out in sequences of ``window`` tokens.
 
-    ``tokenizer`` is the JSON text of a byte-level tokenizer. A NULL or empty
+    ``ranks`` is the vocabulary, as ``byte_tokenizer`` takes it. A NULL or empty
     text is ``end_id`` alone. Returns one row per piece: the columns
     ``doc_id``, ``start`` (tokens of its document before it), ``ids`` (little-endian
     unsigned 32-bit), ``length``, ``doc_tokens``, ``sequence_id`` and ``offset``.
     Rows that repeat, or share an id, are packed each for itself. Every sequence
     is full but at most one per power of two below the window, which holds as many.
     """
-    model = docs.sparkSession.sparkContext.broadcast(tokenizer)
+    model = docs.sparkSession.sparkContext.broadcast(ranks)
+    # Two bytes hold an id of most vocabularies.
+    dtype = np.dtype("<u2" if byte_tokenizer(ranks).n_vocab <= 1 << 16 else "<u4")
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, seen = _words(model.value), np.zeros(window + 1, np.int64)
-        end, width = np.array([end_id], words.type).tobytes(), words.type.itemsize
+        encode, seen, width = byte_tokenizer(model.value).encode_ordinary, np.zeros(window + 1, np.int64), dtype.itemsize
         for whole in batches:
             for b in (whole.slice(i, _STEP) for i in range(0, len(whole), _STEP)):
-                ids = [x + end for x in words.encode([t or "" for t in b.column(2).to_pylist()])]
+                ids = [np.array([*encode(t or ""), end_id], dtype).tobytes() for t in b.column(2).to_pylist()]
                 tokens = np.array([len(x) // width for x in ids])
                 pieces = [x[i : i + window * width] for x in ids for i in range(0, len(x), window * width)]
                 row = np.repeat(np.arange(len(ids)), -(-tokens // window))
@@ -219,7 +187,6 @@ def pack_documents(
     ranked = pieces.join(counts.select("length", "part", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("before")), ["length", "part"])
 
     def placed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        dtype = _words(model.value).type
         for b in batches:
             ids, start = b.column(1).to_pylist(), b.column(2).to_numpy()
             piece, begin, size, sequence, offset = plan.value.places(b.column(3).to_numpy(), b.column(4).to_numpy())

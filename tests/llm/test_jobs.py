@@ -88,11 +88,10 @@ def test_pieces_equal_the_tokenizer_library(spark, folder, docs):
 def test_packed_documents_give_all_ids_back(spark, folder, docs):
     from tokenizers import Tokenizer
 
-    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as f:
-        model = f.read()
-    library = Tokenizer.from_str(model)
+    # The same vocabulary, read by another library.
+    library = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     table = spark.read.parquet(f"{folder}/documents.parquet")
-    pieces = pack_documents(table, model).collect()
+    pieces = pack_documents(table, jobs.byte_ranks()).collect()
     checksums = [(r.doc_id, r.start, r.ids_crc32, r.sequence_id, r.offset) for r in jobs.packed_documents(spark, folder).collect()]
     assert Counter(checksums) == Counter((r.doc_id, r.start, zlib.crc32(r.ids), r.sequence_id, r.offset) for r in pieces)
 
