@@ -140,19 +140,23 @@ def money_sum(c: ColumnOrName) -> Column:
 
     Amounts from 10^18 on, which have no cents in a double, are added as doubles.
     """
-    exact, large = _by_size(c)
-    total, rest = F.sum(exact).cast("double"), F.sum(large)
-    return F.when(rest.isNull(), total).otherwise(rest + F.coalesce(total, F.lit(0.0)))
+    return money_total(*(F.sum(part) for part in money_parts(c)))
+
+
+def money_total(exact: Column, large: Column) -> Column:
+    """The amount whose two ``money_parts`` add up to these sums."""
+    total = exact.cast("double")
+    return F.when(large.isNull(), total).otherwise(large + F.coalesce(total, F.lit(0.0)))
 
 
 def rounded_mean(c: ColumnOrName, digits: int) -> Column:
     """Mean rounded half-up to ``digits``, averaged as exact decimals so ties do not depend on row order."""
-    exact, large = _by_size(c)
+    exact, large = money_parts(c)
     mean = F.round(F.avg(exact), digits).cast("double")
     return F.when(F.sum(large).isNull(), mean).otherwise(F.round(F.avg(col(c).cast("double")), digits))
 
 
-def _by_size(c: ColumnOrName) -> tuple[Column, Column]:
+def money_parts(c: ColumnOrName) -> tuple[Column, Column]:
     """The amount as an exact decimal, or as a double where it is too large for one; the other is NULL."""
     small = F.abs(col(c).cast("double")) < 1e18
     return F.when(small, col(c)).cast("decimal(38,10)"), F.when(~small, col(c).cast("double"))

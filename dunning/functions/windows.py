@@ -13,8 +13,8 @@ split such groups:
   split: the rows are range-partitioned on (group, ordering), numbered by
   their place in the sorted partition, and offset by the sizes of the earlier
   partitions holding the same group.
-* ``flag_extreme``: rows whose value equals the group's min or max, from a
-  partial aggregation joined back (AQE splits the hot join partition).
+* ``range_sums``: what events add up to in a range of days of their key, from
+  two looks at the running totals instead of pairs of ranges and events.
 """
 
 from __future__ import annotations
@@ -105,9 +105,27 @@ def positions_ranged(
     return out.withColumn(name, rank.cast("bigint")).drop("_rid", "_pid", "_first", "_offset")
 
 
-def flag_extreme(df: DataFrame, keys: Cols, value: Column, kind: str, name: str) -> DataFrame:
-    """``name`` = the row's ``value`` equals the min or max of its group (NULL never wins)."""
-    agg = F.max(value) if kind == "max" else F.min(value)
-    ext = df.groupBy(*keys).agg(agg.alias("_ext"))
-    out = null_safe_join(df, ext, list(keys))
-    return out.withColumn(name, F.coalesce(value == F.col("_ext"), F.lit(False))).drop("_ext")
+def range_sums(events: DataFrame, ranges: DataFrame, key: Cols, day: str, start: str, end: str, values: Cols) -> DataFrame:
+    """``ranges`` with the sums of ``values`` over the events of the same key dated from ``start`` to ``end``, and ``last_day``.
+
+    The rows of ``ranges`` must differ. Events of a day are added up first, so a
+    key has no more rows than days and ranges, however many events it has. A
+    range without events, or one that ends before it starts, has sums of 0 and
+    ``last_day`` NULL. ``values`` are integers or decimals.
+    """
+    daily = events.where(F.col(day).isNotNull()).groupBy(*key, F.col(day).alias("_day")).agg(*[F.sum(v).alias(v) for v in values])
+    daily = daily.withColumns({"_event": F.col("_day"), "_sign": F.lit(0), "_range": F.lit(None).cast(ranges.schema)})
+    ends = F.explode(F.array(
+        F.struct(F.date_sub(start, 1).alias("_day"), F.lit(-1).alias("_sign")), F.struct(F.col(end).alias("_day"), F.lit(1).alias("_sign"))
+    ))
+    looks = ranges.select(*key, F.struct(*ranges.columns).alias("_range"), ends.alias("e")).select(*key, "e.*", "_range")
+    both = daily.unionByName(looks, allowMissingColumns=True)
+    # A look stands after the events of its day.
+    so_far = Window.partitionBy(*key).orderBy("_day", F.col("_sign") != 0).rowsBetween(Window.unboundedPreceding, 0)
+    both = both.select(*key, "_sign", "_range", F.max("_event").over(so_far).alias("_event"), *[F.sum(v).over(so_far).alias(v) for v in values])
+    valid = F.col(f"_range.{end}") >= F.col(f"_range.{start}")
+    found = both.where(F.col("_sign") != 0).groupBy(*key, "_range").agg(
+        F.max(F.when(valid & (F.col("_sign") == 1) & (F.col("_event") >= F.col(f"_range.{start}")), F.col("_event"))).alias("last_day"),
+        *[F.coalesce(F.sum(F.when(valid, F.when(F.col("_sign") == 1, F.col(v)).otherwise(-F.col(v)))), F.lit(0)).alias(v) for v in values],
+    )
+    return found.select("_range.*", *values, "last_day")

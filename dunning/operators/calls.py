@@ -1,36 +1,39 @@
 """Interactions: normalise the call logs, attach campaign context, flag best calls, monthly metrics.
 
 The bot log is the largest feed, and one dialler test line holds a tenth of
-its rows, so per-customer numbering and running sums go through the split
-helpers of ``dunning.functions.windows`` instead of one window per customer.
+its rows, so no window takes all calls of a customer: those of every minute
+are added up first, and what concerns a customer's day or month is derived
+from these sums.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dunning.functions.columns import (
-    money_sum,
     count_if,
     customer_id,
     day_range,
     english_weekday,
     is_weekend,
     minute_of,
+    money_parts,
+    money_total,
     pct,
     text_or_null,
     week_of_month,
 )
-from dunning.functions.windows import flag_extreme, positions_ranged, positions_split, running_sum_split
+from dunning.functions.windows import positions_ranged, running_sum_split
 
 CHANNELS = ["BOT", "HUMANO"]
 KEY = ["cod_luna", "archivo_cartera", "fecha_gestion", "canal_origen", "secuencia_gestion"]
 NO_CAMPAIGN = "SIN_CARTERA"
-# Calls per block when a customer's day is split for running sums.
-SEQUENCE_BLOCK = 65536
+# Weights per block when running sums over them are split.
+WEIGHT_BLOCK = 65536
 WEEKDAYS = ["Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday"]
 
 NORMALIZED_COLUMNS = [
@@ -170,59 +173,35 @@ def with_campaigns(calls: DataFrame, cal: DataFrame) -> DataFrame:
     return out.withColumn("archivo_cartera", F.coalesce(F.col("_archivo"), F.lit(NO_CAMPAIGN))).drop("_archivo")
 
 
-def sequence_calls(calls: DataFrame) -> DataFrame:
-    """``secuencia_gestion``: position per customer, day and channel by time, campaign, weight, then the rest.
-
-    Numbered per minute of the call time plus the counts of earlier minutes,
-    so the dialler test line is spread over many tasks.
-    """
-    order = [
-        F.col(c).asc_nulls_first()
-        for c in [
-            "timestamp_gestion", "archivo_cartera", "weight_original", "management_original",
-            "sub_management_original", "compromiso_original", "nombre_agente_original", "monto_compromiso",
-            "fecha_compromiso",
-        ]
-    ]
-    return positions_split(
-        calls, ["cod_luna", "fecha_gestion", "canal_origen"], order,
-        minute_of("timestamp_gestion"), "secuencia_gestion",
-    )
-
-
 def portfolio_context(calls: DataFrame, assignments: DataFrame) -> DataFrame:
-    """Attach the customer's assignment of the call day, one per call.
+    """Attach the customer's assignment of the call day.
 
     Preference: the call's own campaign, then the smallest file, then account.
-    The pick is computed once per (customer, day, campaign) and joined back.
+    ``calls`` are calls, or any rows with a customer, day and campaign. The
+    assignments are reduced to one per customer and day, and one per campaign
+    too, before they meet the calls.
     """
-    asg = assignments.select(
-        F.col("cod_luna").alias("_cl"), F.col("fecha_asignacion").alias("fecha_gestion"),
-        F.struct("archivo", "cod_cuenta", "tipo_cartera", "fecha_vencimiento", "categoria_vencimiento",
-                 "segmento_gestion", "zona_geografica").alias("a"),
-    )
-    keys = calls.select(F.col("cod_luna").cast("string").alias("_cl"), "fecha_gestion", "archivo_cartera").distinct()
-    cand = keys.join(asg, ["_cl", "fecha_gestion"])
-    pick = cand.groupBy("_cl", "fecha_gestion", "archivo_cartera").agg(
-        F.min(F.struct((F.col("a.archivo") != F.col("archivo_cartera")).alias("other"), F.col("a"))).alias("p")
-    )
-    out = calls.withColumn("_cl", F.col("cod_luna").cast("string")).join(
-        pick, ["_cl", "fecha_gestion", "archivo_cartera"], "left"
-    )
-    due = F.col("p.a.fecha_vencimiento")
+    customer = F.col("cod_luna").cast("string").alias("_cl")
+    a = F.min(F.struct("archivo", "cod_cuenta", "tipo_cartera", "fecha_vencimiento", "categoria_vencimiento", "segmento_gestion", "zona_geografica"))
+    named = assignments.where(F.col("archivo").isNotNull())
+    own = named.groupBy(customer, F.col("fecha_asignacion").alias("fecha_gestion"), F.col("archivo").alias("archivo_cartera")).agg(a.alias("own"))
+    first = assignments.groupBy(customer, F.col("fecha_asignacion").alias("fecha_gestion")).agg(a.alias("first"))
+    out = calls.withColumn("_cl", customer).join(first, ["_cl", "fecha_gestion"], "left").join(own, ["_cl", "fecha_gestion", "archivo_cartera"], "left")
+    out = out.withColumn("a", F.coalesce("own", "first"))
+    due = F.col("a.fecha_vencimiento")
     return out.withColumns(
         {
-            "tiene_asignacion": F.col("p").isNotNull(),
-            "tipo_cartera": F.coalesce(F.col("p.a.tipo_cartera"), F.lit("OTRAS")),
+            "tiene_asignacion": F.col("a").isNotNull(),
+            "tipo_cartera": F.coalesce(F.col("a.tipo_cartera"), F.lit("OTRAS")),
             "fecha_vencimiento_cliente": due,
-            "categoria_vencimiento": F.coalesce(F.col("p.a.categoria_vencimiento"), F.lit("SIN_VENCIMIENTO")),
-            "segmento_gestion": F.coalesce(F.col("p.a.segmento_gestion"), F.lit("SIN_SEGMENTO")),
-            "zona_geografica": F.coalesce(F.col("p.a.zona_geografica"), F.lit("SIN_ZONA")),
+            "categoria_vencimiento": F.coalesce(F.col("a.categoria_vencimiento"), F.lit("SIN_VENCIMIENTO")),
+            "segmento_gestion": F.coalesce(F.col("a.segmento_gestion"), F.lit("SIN_SEGMENTO")),
+            "zona_geografica": F.coalesce(F.col("a.zona_geografica"), F.lit("SIN_ZONA")),
             "ciclica_vencimiento": F.coalesce(
                 F.concat(F.lit("CICLICA_"), F.lpad(F.dayofmonth(due).cast("string"), 2, "0")), F.lit("SIN_CICLICA")
             ),
         }
-    ).drop("p")
+    ).drop("_cl", "own", "first", "a")
 
 
 def call_measurability(calls: DataFrame, debts: DataFrame) -> DataFrame:
@@ -237,7 +216,7 @@ def call_measurability(calls: DataFrame, debts: DataFrame) -> DataFrame:
         .distinct()
         .withColumn("tiene_deuda", F.lit(True))
     )
-    out = calls.join(owing, ["_cl", "fecha_gestion"], "left").drop("_cl")
+    out = calls.withColumn("_cl", F.col("cod_luna").cast("string")).join(owing, ["_cl", "fecha_gestion"], "left").drop("_cl")
     a, d = F.col("tiene_asignacion"), F.coalesce(F.col("tiene_deuda"), F.lit(False))
     return out.withColumns(
         {
@@ -251,104 +230,119 @@ def call_measurability(calls: DataFrame, debts: DataFrame) -> DataFrame:
     )
 
 
-def call_campaign_context(
-    calls: DataFrame, cal: DataFrame, assignments: DataFrame, debts: DataFrame
-) -> DataFrame:
-    """Campaign copies, sequence, portfolio context and measurability for normalised calls.
+def call_context(calls: DataFrame, assignments: DataFrame, debts: DataFrame) -> DataFrame:
+    """Portfolio context and measurability of calls, or of any rows with a customer, day and campaign.
 
-    ``assignments`` and ``debts`` are the staged tables (debts tagged with
-    their ``fecha_proceso``); every call day reads them as they were after
-    that day's loads. All normalised columns are kept.
+    ``assignments`` and ``debts`` are the staged tables; every call day reads
+    them as they were after that day's loads.
     """
-    out = sequence_calls(with_campaigns(calls, cal))
-    out = portfolio_context(out, assignments)
-    return call_measurability(out, debts)
-
+    return call_measurability(portfolio_context(calls, assignments), debts)
 
-def best_call_of_day(ctx: DataFrame, ties: str = "all") -> DataFrame:
-    """First call of the customer's day and each channel's best-weighted call per customer, campaign and day.
 
-    ``ties='all'`` flags every tied row; ``'first'`` exactly one per group (first
-    call: lowest channel then sequence; best call: larger promise amount,
-    earlier time, then sequence).
-    """
-    ts = F.col("timestamp_gestion")
-    if ties == "all":
-        out = flag_extreme(ctx, ["cod_luna", "fecha_gestion"], ts, "min", "es_primera_gestion_dia")
-    else:
-        first = ctx.groupBy("cod_luna", "fecha_gestion").agg(
-            F.min(F.struct(ts.alias("t"), F.col("canal_origen").alias("c"), F.col("secuencia_gestion").alias("s"))).alias("_f")
-        )
-        out = ctx.join(first, ["cod_luna", "fecha_gestion"], "left")
-        out = out.withColumn(
-            "es_primera_gestion_dia",
-            F.coalesce((F.col("canal_origen") == F.col("_f.c")) & (F.col("secuencia_gestion") == F.col("_f.s")), F.lit(False)),
-        ).drop("_f")
-
-    group = ["cod_luna", "archivo_cartera", "fecha_gestion"]
-    w = F.col("weight_original")
-    aggs = []
-    for ch, name in (("BOT", "bot"), ("HUMANO", "humano")):
-        mine = F.col("canal_origen") == ch
-        if ties == "all":
-            aggs.append(F.max(F.when(mine, w)).alias(f"_m_{name}"))
-        else:
-            rank = F.struct(
-                w.alias("w"), F.col("monto_compromiso").alias("m"),
-                (-F.unix_micros(ts.cast("timestamp"))).alias("t"), (-F.col("secuencia_gestion")).alias("s"),
-            )
-            aggs.append(F.max(F.when(mine & w.isNotNull(), rank)).alias(f"_m_{name}"))
-    best = ctx.groupBy(*group).agg(*aggs)
-    out = out.join(best, group, "left")
-    for ch, name in (("BOT", "bot"), ("HUMANO", "humano")):
-        mine = F.col("canal_origen") == ch
-        if ties == "all":
-            hit = mine & (w == F.col(f"_m_{name}"))
-        else:
-            hit = mine & (F.col("secuencia_gestion") == -F.col(f"_m_{name}.s"))
-        out = out.withColumn(f"es_mejor_gestion_{name}_dia", F.coalesce(hit, F.lit(False))).drop(f"_m_{name}")
-    return out
+# What the calls of one minute are added up by, before anything coarser is derived.
+SLOT = ["cod_luna", "fecha_gestion", "canal_origen", "archivo_cartera", "_minute"]
 
 
-def monthly_channel_metrics(rows: DataFrame, period: Column | None = None) -> DataFrame:
-    """Per customer, campaign, channel and period: calls, promises, contacts, amount, days, rate, running weight, rank.
+def _slots(calls: DataFrame, rank: Column) -> DataFrame:
+    """One row per customer, day, channel, campaign and minute with all that its calls add up to.
 
-    ``period`` defaults to the calendar month of the call; a daily load passes
-    its process date so its metrics cover that day only.
+    A period has a bounded number of minutes, so also the dialler test line,
+    with a tenth of all calls, is a bounded number of rows.
     """
-    p = period if period is not None else F.trunc("fecha_gestion", "MM")
-    d = rows.withColumn("_period", p)
-    g = ["cod_luna", "archivo_cartera", "canal_origen", "_period"]
-    totals = d.groupBy(*g).agg(
-        F.count(F.lit(1)).cast("bigint").alias("gestiones_mes_canal"),
-        count_if(F.col("es_compromiso")).alias("compromisos_mes_canal"),
-        count_if(F.col("es_contacto_efectivo")).alias("contactos_efectivos_mes_canal"),
-        money_sum(F.coalesce(F.col("monto_compromiso"), F.lit(0.0))).alias("monto_compromisos_mes_canal"),
-        F.countDistinct("fecha_gestion").cast("bigint").alias("dias_gestionado_canal_mes"),
-    )
-    own_best = (
-        ((F.col("canal_origen") == "BOT") & F.col("es_mejor_gestion_bot_dia"))
-        | ((F.col("canal_origen") == "HUMANO") & F.col("es_mejor_gestion_humano_dia"))
-    )
-    value = F.when(own_best, F.col("weight_original").cast("double")).otherwise(F.lit(0.0))
-    # Split by day and by blocks of the day's sequence, so even the test line's
-    # calls of one day and campaign are summed across many tasks.
-    split = F.struct(F.col("fecha_gestion"), F.floor(F.col("secuencia_gestion") / SEQUENCE_BLOCK))
-    d = running_sum_split(
-        d, g, [F.col("fecha_gestion"), F.col("secuencia_gestion")], split, value, "weight_acumulado_mes_canal"
+    exact, large = money_parts(F.coalesce("monto_compromiso", F.lit(0.0)))
+    sums = {"_exact": exact, "_large": large}
+    counts = {"_promises": F.col("es_compromiso"), "_contacts": F.col("es_contacto_efectivo")}
+    ranked = calls.groupBy(*SLOT, rank.alias("_rank")).agg(
+        F.count(F.lit(1)).alias("_n"), F.min("timestamp_gestion").alias("_start"),
+        *[count_if(c).alias(k) for k, c in counts.items()], *[F.sum(c).alias(k) for k, c in sums.items()],
     )
-    # Joined after the running sum: a join on the whole group before it would leave the group in one task.
-    d = d.join(totals, g)
-    d = d.withColumn(
-        "tasa_efectividad_canal_mes",
-        pct(F.col("contactos_efectivos_mes_canal") + F.col("compromisos_mes_canal"), F.col("gestiones_mes_canal")),
+    # Everything that follows stays with its customer.
+    return ranked.repartition("cod_luna").groupBy(*SLOT).agg(
+        F.max("_rank").alias("_rank"), F.max_by("_n", "_rank").alias("_tied"), F.min("_start").alias("_start"),
+        *[F.sum(k).alias(k) for k in ("_n", *counts, *sums)],
     )
+
+
+def score_calls(
+    calls: DataFrame, context: Callable[[DataFrame], DataFrame] | None = None, period: Column | None = None, ties: str = "all"
+) -> DataFrame:
+    """Number the calls of every customer, flag first and best ones, and give each its channel's figures of the period.
+
+    * ``secuencia_gestion``: position per customer, day and channel by time, campaign, weight, then the rest.
+    * ``es_primera_gestion_dia``, ``es_mejor_gestion_bot_dia``, ``es_mejor_gestion_humano_dia``: the first call of the
+      customer's day, and each channel's best-weighted one per customer, campaign and day. ``ties='all'`` flags every
+      tied row; ``'first'`` exactly one per group (first call: lowest channel then sequence; best call: larger
+      promise, earlier time, then sequence).
+    * per customer, campaign, channel and period (by default the month): calls, promises, contacts, promised
+      amount, days, rate, and the weight of best calls up to and including the row.
+
+    ``calls`` have a campaign and a day. They are read twice: once to add up
+    those of every minute, from which all coarser figures are derived, and once to
+    take these over. ``context`` adds columns by customer, day and campaign to the sums instead of the calls.
+    """
+    ts, w = F.col("timestamp_gestion"), F.col("weight_original")
+    earlier = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz") - ts
+    parts = [w.alias("w")] if ties == "all" else [w.alias("w"), F.col("monto_compromiso").alias("m"), earlier.alias("t")]
+    rank = F.when(w.isNotNull(), F.struct(*parts))
+    calls = calls.withColumn("_minute", minute_of(ts))
+    group = Window.partitionBy("cod_luna", "archivo_cartera", "canal_origen", period if period is not None else F.trunc("fecha_gestion", "MM"))
+
+    once = (lambda n: n) if ties == "all" else (lambda n: F.least(n, F.lit(1)))
+    slots = _slots(calls, rank)
+    slots = slots.withColumns({
+        "_best": F.max("_rank").over(Window.partitionBy("cod_luna", "fecha_gestion", "canal_origen", "archivo_cartera")),
+        "_first": F.min(F.struct("_start", "canal_origen")).over(Window.partitionBy("cod_luna", "fecha_gestion")),
+        "_before": F.sum("_n").over(Window.partitionBy("cod_luna", "fecha_gestion", "canal_origen").orderBy("_minute").rangeBetween(Window.unboundedPreceding, 0))
+        - F.sum("_n").over(Window.partitionBy("cod_luna", "fecha_gestion", "canal_origen", "_minute")),
+    })
+    won = F.when(F.col("_rank") == F.col("_best"), F.col("_best.w") * once(F.col("_tied"))).otherwise(0)
+    slots = slots.withColumns({
+        "_weight": F.coalesce(F.sum(won).over(group.orderBy("_minute").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)),
+        "gestiones_mes_canal": F.sum("_n").over(group),
+        "compromisos_mes_canal": F.sum("_promises").over(group),
+        "contactos_efectivos_mes_canal": F.sum("_contacts").over(group),
+        "monto_compromisos_mes_canal": money_total(F.sum("_exact").over(group), F.sum("_large").over(group)),
+        # A bit for every day of the month.
+        "dias_gestionado_canal_mes": F.bit_count(F.bit_or(F.call_function("shiftleft", F.lit(1), F.dayofmonth("fecha_gestion"))).over(group)).cast("bigint"),
+    }).drop("_rank", "_tied", "_start", "_n", "_promises", "_contacts", "_exact", "_large")
+    if context is not None:
+        slots = context(slots)
+
+    order = [
+        F.col(c).asc_nulls_first()
+        for c in [
+            "timestamp_gestion", "archivo_cartera", "weight_original", "management_original",
+            "sub_management_original", "compromiso_original", "nombre_agente_original", "monto_compromiso",
+            "fecha_compromiso",
+        ] if c in calls.columns
+    ]
+    place = F.row_number().over(Window.partitionBy("cod_luna", "fecha_gestion", "canal_origen", "_minute").orderBy(*order))
+    rows = calls.withColumn("_place", place).join(slots, SLOT).withColumn("_hit", F.coalesce(rank == F.col("_best"), F.lit(False)))
+    rows = rows.withColumn("secuencia_gestion", (F.col("_before") + F.col("_place")).cast("bigint"))
+    hits = F.sum(F.col("_hit").cast("bigint")).over(Window.partitionBy(*SLOT).orderBy("_place").rowsBetween(Window.unboundedPreceding, 0))
+    rows = rows.withColumn("_hits", hits)
+    channel = F.col("canal_origen")
+    if ties == "all":
+        first, best = ts == F.col("_first._start"), F.col("_hit")
+    else:
+        first, best = (channel == F.col("_first.canal_origen")) & (F.col("secuencia_gestion") == 1), F.col("_hit") & (F.col("_hits") == 1)
+    return rows.withColumns({
+        "es_primera_gestion_dia": F.coalesce(first, F.lit(False)),
+        "es_mejor_gestion_bot_dia": best & (channel == "BOT"),
+        "es_mejor_gestion_humano_dia": best & (channel == "HUMANO"),
+        "tasa_efectividad_canal_mes": pct(F.col("contactos_efectivos_mes_canal") + F.col("compromisos_mes_canal"), F.col("gestiones_mes_canal")),
+        "weight_acumulado_mes_canal": (F.col("_weight") + F.coalesce(F.col("_best.w") * once(F.col("_hits")), F.lit(0))).cast("double"),
+    }).drop("_minute", "_place", "_hit", "_hits", "_best", "_first", "_before", "_weight")
+
+
+def rank_in_channel(rows: DataFrame, period: Column | None = None) -> DataFrame:
+    """``ranking_cliente_canal_mes`` of scored calls: position per channel, campaign and period by weight so far, then days worked."""
+    d = rows.withColumn("_period", period if period is not None else F.trunc("fecha_gestion", "MM"))
     order = [
         F.col("weight_acumulado_mes_canal").desc_nulls_last(), F.col("dias_gestionado_canal_mes").desc(),
         *[F.col(c).asc() for c in KEY],
     ]
-    d = positions_ranged(d, ["canal_origen", "archivo_cartera", "_period"], order, "ranking_cliente_canal_mes")
-    return d.drop("_period")
+    return positions_ranged(d, ["canal_origen", "archivo_cartera", "_period"], order, "ranking_cliente_canal_mes").drop("_period")
 
 
 def call_time_attributes(calls: DataFrame) -> DataFrame:
@@ -438,7 +432,7 @@ def best_call_across_channels(calls: DataFrame) -> DataFrame:
 
     weights = rated.groupBy("canal_origen", "weight_original").agg(F.count(F.lit(1)).alias("same"))
     totals = weights.groupBy("canal_origen").agg(F.sum("same").alias("total"))
-    block = F.floor(F.col("weight_original") / SEQUENCE_BLOCK)
+    block = F.floor(F.col("weight_original") / WEIGHT_BLOCK)
     places = running_sum_split(weights, ["canal_origen"], [F.col("weight_original")], block, F.col("same"), "up_to").join(totals, "canal_origen")
     place = (F.col("up_to") - F.col("same") / 2) / F.col("total")
     places = places.select("canal_origen", "weight_original", place.alias("place"))

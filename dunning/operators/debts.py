@@ -72,11 +72,13 @@ def debt_batches(
     assignments: DataFrame,
     start: dt.date | None = None,
     end: dt.date | None = None,
+    all_openings: bool = False,
 ) -> DataFrame:
     """The debt batches of every process date in [start, end].
 
     ``assignments`` is the staged assignment table (first-load values); a
-    batch only matches assignments whose campaign opened by its process date.
+    batch only matches assignments whose campaign opened by its process date,
+    unless ``all_openings`` is set.
     Each debt considers the campaigns whose snapshot day is its debt date,
     each with an assignment of the same account on that campaign's opening
     day, and keeps one: assigned first, then latest opening, campaign name,
@@ -100,7 +102,7 @@ def debt_batches(
         asg,
         (with_cands["cod_cuenta"] == asg["cod_cuenta"])
         & (with_cands["c_open"] == asg["fecha_asignacion"])
-        & (asg["fecha_asignacion"] <= with_cands["fecha_proceso"]),
+        & (F.lit(all_openings) | (asg["fecha_asignacion"] <= with_cands["fecha_proceso"])),
         "left",
     ).drop(asg["cod_cuenta"])
     has = F.col("a").isNotNull()

@@ -15,7 +15,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from dunning.functions.columns import lit_date, money_sum
+from dunning.functions.columns import count_if, lit_date, money_sum, pct, ratio
 from dunning.operators.assignments import recovery_target
 from dunning.operators.kpis import due_bucket
 
@@ -95,32 +95,35 @@ def payment_context(
     )
 
 
-def daily_last_calls(calls: DataFrame) -> DataFrame:
-    """Each customer's last call of each day: latest time, then BOT before HUMANO, then larger promise.
+LAST_CALL_COLUMNS = [
+    "cod_luna", "fecha_gestion", "timestamp_gestion", "canal_origen", "operador_final", "es_compromiso", "fecha_compromiso", "monto_compromiso",
+]
+
+
+def last_calls(calls: DataFrame, *by: str) -> DataFrame:
+    """The last call of every group: latest time, then BOT before HUMANO, then larger promise.
 
-    Remaining ties go to the promise, the later promised day and the larger
-    operator name, so the pick never depends on row order.
+    Remaining ties go to the promise, the later promised day and the smaller
+    operator name, so the pick never depends on row order, copies change
+    nothing, and the last of several last calls is the last of them all.
     """
+    earlier = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz") - F.col("timestamp_gestion")
     rank = F.struct(
-        F.col("timestamp_gestion").alias("t"),
-        (-F.when(F.col("canal_origen") == "BOT", 0).otherwise(1)).alias("c"),
-        F.col("monto_compromiso").alias("m"),
-        F.col("es_compromiso").alias("p"),
-        F.col("fecha_compromiso").alias("f"),
-        F.lit(0).alias("pad"),
-        "canal_origen", "operador_final",
+        earlier.alias("earlier"), "canal_origen", F.col("monto_compromiso").isNull().alias("none"), (-F.col("monto_compromiso")).alias("amount"),
+        (~F.col("es_compromiso")).alias("promise"), F.col("fecha_compromiso").isNull().alias("undated"),
+        (-F.unix_date("fecha_compromiso")).alias("day"), "operador_final", F.struct(*LAST_CALL_COLUMNS).alias("call"),
     )
     dated = calls.where(F.col("fecha_gestion").isNotNull())
-    best = dated.groupBy("cod_luna", "fecha_gestion").agg(F.max(rank).alias("r"))
-    return best.select(
-        "cod_luna",
-        F.col("fecha_gestion").alias("_day"),
-        F.struct(
-            F.col("fecha_gestion").alias("fecha"), F.col("r.canal_origen").alias("canal"),
-            F.col("r.operador_final").alias("operador"), F.col("r.f").alias("fecha_compromiso"),
-            F.col("r.m").alias("monto_compromiso"), F.col("r.p").alias("es_compromiso"),
-        ).alias("_call"),
+    return dated.groupBy(*by).agg(F.min(rank).alias("r")).select("r.call.*")
+
+
+def daily_last_calls(calls: DataFrame) -> DataFrame:
+    """Each customer's last call of each day, as the struct ``_call``."""
+    call = F.struct(
+        F.col("fecha_gestion").alias("fecha"), F.col("canal_origen").alias("canal"), F.col("operador_final").alias("operador"),
+        "fecha_compromiso", "monto_compromiso", "es_compromiso",
     )
+    return last_calls(calls, "cod_luna", "fecha_gestion").select("cod_luna", F.col("fecha_gestion").alias("_day"), call.alias("_call"))
 
 
 def attribute_to_calls(payments: DataFrame, calls: DataFrame) -> DataFrame:
@@ -294,3 +297,69 @@ def recovery_cohorts(debts: DataFrame, raw: DataFrame, d: dt.date) -> DataFrame:
         *cohort, "semana", "monto_medible", "monto_objetivo", "monto_recuperado", "monto_acumulado",
         F.try_divide(share, F.col("monto_medible")).alias("pct_recupero"), F.try_divide(share, F.col("monto_objetivo")).alias("pct_objetivo"),
     )
+
+
+def customer_promises(calls: DataFrame, payments: DataFrame, assignments: DataFrame) -> DataFrame:
+    """Every promise once, with its amount, whether it was kept and on the day, and the customer's latest campaign.
+
+    A customer's calls that promise the same day are one promise, as the
+    latest call has it; so are those that name no day. It is kept by a
+    payment that attribution finds in force. Customers without an assignment
+    come under ``SIN_CARTERA``.
+    """
+    customer = F.col("cod_luna").cast("string").alias("cod_luna")
+    made = calls.where(F.col("es_compromiso")).groupBy(customer, "fecha_compromiso").agg(
+        F.max(F.struct("timestamp_gestion", "monto_compromiso")).alias("c")
+    )
+    kept = payments.where(F.col("pdp_estaba_vigente")).groupBy(customer, "fecha_compromiso").agg(F.max("pago_es_puntual").alias("puntual"))
+    newest = F.struct((-F.unix_date("fecha_asignacion")).alias("o"), "archivo", "tipo_cartera")
+    own = assignments.groupBy(customer).agg(F.min(newest).alias("a"))
+    return made.join(kept, ["cod_luna", "fecha_compromiso"], "left").join(own, "cod_luna", "left").select(
+        "fecha_compromiso", "c.monto_compromiso", F.col("puntual").isNotNull().alias("cumplido"), F.coalesce("puntual", F.lit(False)).alias("puntual"),
+        F.coalesce("a.archivo", F.lit("SIN_CARTERA")).alias("archivo_cartera"), F.coalesce("a.tipo_cartera", F.lit("SIN_CARTERA")).alias("tipo_cartera"),
+    )
+
+
+def recovery_ratios(payments: DataFrame, debts: DataFrame, calls: DataFrame, assignments: DataFrame) -> DataFrame:
+    """Shares of debt recovered, of promises kept and of those kept on the day, per portfolio type.
+
+    Each side is aggregated per portfolio before the join, so only a few rows meet.
+    """
+    paid = payments.groupBy(F.col("cartera")).agg(money_sum("monto_pagado").alias("monto_pagado"), F.count(F.lit(1)).alias("pagos"))
+    owed = debts.where(F.col("es_gestionable")).groupBy(F.col("tipo_cartera").alias("cartera")).agg(money_sum("monto_gestionable").alias("monto_gestionable"))
+    promises = customer_promises(calls, payments, assignments).groupBy(F.col("tipo_cartera").alias("cartera")).agg(
+        F.count(F.lit(1)).alias("compromisos"), count_if(F.col("cumplido")).alias("cumplidos"), count_if(F.col("puntual")).alias("puntuales")
+    )
+    out = paid.join(owed, "cartera", "full_outer").join(promises, "cartera", "full_outer").fillna(0)
+    return out.select(
+        "cartera", F.round("monto_pagado", 2).alias("monto_pagado"), F.round("monto_gestionable", 2).alias("monto_gestionable"), "pagos", "compromisos",
+        pct("monto_pagado", "monto_gestionable").alias("pct_recuperacion"), pct("cumplidos", "compromisos").alias("pct_cumplimiento_pdp"),
+        pct("puntuales", "compromisos").alias("pct_puntualidad"),
+    ).orderBy("cartera")
+
+
+def recovery_forecast(payments: DataFrame, calls: DataFrame, assignments: DataFrame, as_of: dt.date) -> DataFrame:
+    """Paid so far per campaign plus its open promises weighted by how many promises of its portfolio type were kept.
+
+    A promise is settled when its grace period ends; until then it is open,
+    unless it is kept. One without a promised day can be neither: it is counted
+    in ``promesas_sin_fecha`` and left out of the forecast.
+    """
+    promises = customer_promises(calls, payments, assignments)
+    settled = F.date_add("fecha_compromiso", PROMISE_GRACE_DAYS) <= lit_date(as_of)
+    rates = promises.where(settled).groupBy("tipo_cartera").agg(ratio(count_if(F.col("cumplido")), F.count(F.lit(1))).alias("tasa_cumplimiento"))
+    still = ~settled & ~F.col("cumplido")
+    open_ = promises.groupBy("archivo_cartera", "tipo_cartera").agg(
+        count_if(still).alias("promesas_abiertas"), count_if(F.col("fecha_compromiso").isNull()).alias("promesas_sin_fecha"),
+        money_sum(F.when(still, F.col("monto_compromiso"))).alias("monto_promesas_abiertas"),
+    )
+    paid = payments.groupBy(F.col("id_archivo_asignacion").alias("archivo_cartera"), F.col("cartera").alias("tipo_cartera")).agg(
+        money_sum("monto_pagado").alias("monto_recuperado")
+    )
+    amounts = ["monto_recuperado", "monto_promesas_abiertas"]
+    out = paid.join(open_, ["archivo_cartera", "tipo_cartera"], "full_outer").fillna(0).join(rates, "tipo_cartera", "left")
+    forecast = F.col(amounts[0]) + F.col(amounts[1]) * F.coalesce("tasa_cumplimiento", F.lit(0.0))
+    return out.select(
+        "archivo_cartera", "tipo_cartera", F.round(amounts[0], 2).alias(amounts[0]), "promesas_abiertas", "promesas_sin_fecha",
+        F.round(amounts[1], 2).alias(amounts[1]), F.round("tasa_cumplimiento", 4).alias("tasa_cumplimiento"), F.round(forecast, 2).alias("monto_pronosticado"),
+    ).orderBy("archivo_cartera")

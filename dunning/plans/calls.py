@@ -71,11 +71,11 @@ def effective_contact(spark: SparkSession, folder: str, d: dt.date | None = None
 
 
 def call_campaign_context(spark: SparkSession, folder: str, d: dt.date = PROCESS_DAY) -> DataFrame:
-    return Staging(spark, folder).call_context(d, d).select(*CONTEXT_OUTPUT)
+    return Staging(spark, folder).scored_calls(d, d).select(*CONTEXT_OUTPUT)
 
 
 def best_call_of_day(spark: SparkSession, folder: str, d: dt.date = PROCESS_DAY, ties: str = "all") -> DataFrame:
-    out = Staging(spark, folder).scored_calls(d, d, ties)
+    out = Staging(spark, folder).scored_calls(d, d, ties, context=False)
     return out.select(*G.KEY, "es_primera_gestion_dia", "es_mejor_gestion_bot_dia", "es_mejor_gestion_humano_dia")
 
 
@@ -94,7 +94,7 @@ def monthly_channel_metrics(
     spark: SparkSession, folder: str, year: int = REPORT_YEAR, month: int = REPORT_MONTH
 ) -> DataFrame:
     """Per customer, campaign, channel and month metrics over every staged call of the month."""
-    rows = G.monthly_channel_metrics(Staging(spark, folder).scored_calls(*_month(year, month)))
+    rows = G.rank_in_channel(Staging(spark, folder).scored_calls(*_month(year, month), context=False))
     return rows.select(
         *G.KEY, "gestiones_mes_canal", "compromisos_mes_canal", "contactos_efectivos_mes_canal",
         "monto_compromisos_mes_canal", "dias_gestionado_canal_mes", "tasa_efectividad_canal_mes",
@@ -141,9 +141,9 @@ def placeholder_context(calls: DataFrame, d: dt.date) -> DataFrame:
 
 def reload_rows(st: Staging, d: dt.date) -> DataFrame:
     """All rows of a standalone reload of ``d``, those with a NULL weight too."""
-    calls = G.sequence_calls(G.with_campaigns(st.calls(d, d), st.calendar))
-    rows = G.best_call_of_day(placeholder_context(calls, d))
-    return G.call_time_attributes(G.monthly_channel_metrics(rows, F.col("fecha_gestion")))
+    day = F.col("fecha_gestion")
+    rows = placeholder_context(st.scored_calls(d, d, period=day, context=False), d)
+    return G.call_time_attributes(G.rank_in_channel(rows, day))
 
 
 def reload_interactions_day(spark: SparkSession, folder: str, d: dt.date = PROCESS_DAY) -> DataFrame:

@@ -9,8 +9,9 @@ write the same DataFrames to tables.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dunning.functions.columns import lit_date
@@ -60,26 +61,29 @@ class Staging:
         return G.normalize_calls(self.feeds.bot, self.feeds.human, start, end, channel)
 
     def call_context(self, start: dt.date | None = None, end: dt.date | None = None) -> DataFrame:
-        """Calls of [start, end] with campaign copies, sequence, portfolio context and measurability."""
-        return G.call_campaign_context(
-            self.calls(start, end), self.calendar, self.assignments(end), self.dated_debts(end)
-        )
+        """Calls of [start, end], copied to their campaigns, with portfolio context and measurability."""
+        return self._context(end)(G.with_campaigns(self.calls(start, end), self.calendar))
+
+    def _context(self, end: dt.date | None) -> Callable[[DataFrame], DataFrame]:
+        return lambda rows: G.call_context(rows, self.assignments(end), self.dated_debts(end))
 
-    def scored_calls(self, start: dt.date | None = None, end: dt.date | None = None, ties: str = "all") -> DataFrame:
-        """``call_context`` plus first-call and best-call flags."""
-        return G.best_call_of_day(self.call_context(start, end), ties)
+    def scored_calls(
+        self, start: dt.date, end: dt.date, ties: str = "all", period: Column | None = None, context: bool = True
+    ) -> DataFrame:
+        """``call_context`` plus sequence, first-call and best-call flags and the channel's figures of the period."""
+        calls = G.with_campaigns(self.calls(start, end), self.calendar)
+        return G.score_calls(calls, self._context(end) if context else None, period, ties)
 
     def staged_calls(self, d: dt.date) -> DataFrame:
         """The interaction rows a daily load of ``d`` writes, before setting aside NULL weights."""
-        rows = self.scored_calls(d, d)
-        rows = G.monthly_channel_metrics(rows, F.col("fecha_gestion"))
-        return G.call_time_attributes(rows)
+        day = F.col("fecha_gestion")
+        return G.call_time_attributes(G.rank_in_channel(self.scored_calls(d, d, period=day), day))
 
     # payments --------------------------------------------------------------
-    def attributed_payments(self, start: dt.date | None, end: dt.date | None) -> DataFrame:
-        """Payments of [start, end] attributed against every staged debt, assignment and call."""
+    def attributed_payments(self, start: dt.date | None, end: dt.date | None, run_day: dt.date | None = None) -> DataFrame:
+        """Payments of [start, end] attributed against the debts and assignments staged by ``run_day`` (all by default) and every call."""
         return P.attribute_payments(
-            self.feeds.payments, self.dated_debts(), self.assignments(), self.calls(), start, end
+            self.feeds.payments, self.dated_debts(run_day), self.assignments(run_day), self.calls(None, end), start, end
         )
 
 

@@ -22,7 +22,7 @@ import time
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dunning.functions.columns import lit_date
@@ -35,8 +35,9 @@ from dunning.operators import payments as P
 from dunning.plans.calls import placeholder_context, reload_interactions_totals, reload_rows
 from dunning.plans.context import Staging
 from dunning.plans.defaults import LOAD_TS, PROCESS_DAY
+from dunning.plans.last_calls import LastCalls
 from dunning.sources.feeds import Feeds
-from dunning.sources.tables import ASSIGNMENTS, CALENDAR, DEBTS, INTERACTIONS, PAYMENTS, RUN_LOG, Warehouse
+from dunning.sources.tables import ASSIGNMENTS, CALENDAR, DEBTS, INTERACTIONS, PAYMENTS, RUN_LOG, TableSpec, Warehouse
 
 STAGES = ("asignacion", "deudas", "gestiones", "pagos")
 
@@ -58,9 +59,25 @@ def _interaction_rows(
     ``scope='day'``: each load day's metrics count only that day. ``'month'``:
     metrics over the calendar month of the calls given.
     """
-    rows = G.best_call_of_day(G.call_campaign_context(calls, cal, assignments, debts), ties)
     period = F.col("fecha_gestion") if scope == "day" else F.trunc("fecha_gestion", "MM")
-    return G.call_time_attributes(G.monthly_channel_metrics(rows, period))
+    rows = G.score_calls(G.with_campaigns(calls, cal), lambda x: G.call_context(x, assignments, debts), period, ties)
+    return G.call_time_attributes(G.rank_in_channel(rows, period))
+
+
+def name_fits(column: str, text: str) -> Column:
+    """The file name holds ``text``, in which ``%`` is any text and ``_`` any character."""
+    return F.col(column).like("%" + text.replace("\\", "\\\\") + "%")
+
+
+def loaded_in_order(batches: DataFrame, spec: TableSpec) -> DataFrame:
+    """One row per key of batches of several days, as loading them one by one leaves it: the first one's values, the last one's updates."""
+    update = [c for c in spec.update if c in batches.columns and c != "fecha_proceso"]
+    first = [c for c in batches.columns if c not in (*spec.keys, *update, "fecha_proceso")]
+    g = batches.groupBy(*spec.keys).agg(
+        F.min_by(F.struct(*first), F.col("fecha_proceso")).alias("f"),
+        F.max_by(F.struct(*update, "fecha_proceso"), F.col("fecha_proceso")).alias("l"),
+    )
+    return g.select(*spec.keys, "f.*", "l.*")
 
 
 class DailyLoad:
@@ -88,7 +105,8 @@ class DailyLoad:
         self.scope = scope
         self.ties = ties
         self.manageable = manageable
-        self.channel = channel
+        self.channel = channel or None
+        self.last_calls = LastCalls(warehouse, lambda start, end: G.normalize_calls(self.feeds.bot, self.feeds.human, start, end))
 
     def _ts(self) -> dt.datetime:
         return self.load_ts or dt.datetime.now().replace(microsecond=0)
@@ -97,43 +115,50 @@ class DailyLoad:
         """Load one stage of ``d``.
 
         With ``file_filter``, assignments and debts come from the files whose
-        name contains it: those of ``d`` and later, or of all days with mode
-        ``FULL``. The other stages have no files.
+        name contains it (``%`` fits any text, ``_`` any character): those of
+        ``d`` and later, or of all days with mode ``FULL``. The other stages
+        have no files. Rows that earlier loads set aside stay, but for those
+        of the files, days and channel loaded.
         """
         f, wh, ts = self.feeds, self.wh, self._ts()
         first, last = (d, d) if file_filter is None else (None if mode == "FULL" else d, None)
+        day = F.col("fecha_proceso") == lit_date(d)
+        again = day if file_filter is None else name_fits("archivo", file_filter) & (F.lit(mode == "FULL") | (F.col("fecha_proceso") >= lit_date(d)))
         if name == "asignacion":
-            cal = f.calendar
+            raw = f.assignments if file_filter is None else f.assignments.where(name_fits("archivo", file_filter))
+            batch = A.assignment_batches(raw, f.calendar, first, last, None if file_filter is None else d)
             if file_filter is not None:
-                cal = cal.where(F.contains("ARCHIVO", F.lit(file_filter)))
-            batch = A.assignment_batches(f.assignments, cal, first, last, None if file_filter is None else d)
-            return wh.upsert(ASSIGNMENTS, batch, ts, d)
+                batch = loaded_in_order(batch, ASSIGNMENTS)
+            return wh.upsert(ASSIGNMENTS, batch, ts, d, again, "archivo")
         if name == "deudas":
-            raw = f.debts
-            if file_filter is not None:
-                raw = raw.where(F.contains("archivo", F.lit(file_filter)))
-            batch = D.debt_batches(raw, f.calendar, wh.read(ASSIGNMENTS), first, last)
-            if file_filter is not None:  # several days can bring the same key; the latest counts
-                newest = F.max_by(F.struct(*batch.columns), "fecha_proceso").alias("r")
-                batch = batch.groupBy(*DEBTS.keys).agg(newest).select("r.*")
+            raw = f.debts if file_filter is None else f.debts.where(name_fits("archivo", file_filter))
+            # A corrected file can name campaigns whose assignments this warehouse has not loaded.
+            known = wh.read(ASSIGNMENTS) if file_filter is None else A.staged_assignments(A.assignment_batches(f.assignments, f.calendar))
+            batch = D.debt_batches(raw, f.calendar, known, first, last, file_filter is not None)
             if self.manageable == "campaign":
-                batch = D.campaign_measurability(batch, wh.read(ASSIGNMENTS))
-            return wh.upsert(DEBTS, batch, ts, d)
+                batch = D.campaign_measurability(batch, known)
+            if file_filter is not None:
+                batch = loaded_in_order(batch, DEBTS)
+            return wh.upsert(DEBTS, batch, ts, d, again, "archivo")
         if name == "gestiones":
             start = d.replace(day=1) if self.scope == "month" else d
             calls = G.normalize_calls(f.bot, f.human, start, d, self.channel)
             rows = _interaction_rows(calls, f.calendar, wh.read(ASSIGNMENTS), wh.read(DEBTS), self.scope, self.ties)
-            return wh.upsert(INTERACTIONS, rows, ts, d)
+            stats = wh.upsert(INTERACTIONS, rows, ts, d, day & (F.col("canal_origen") == self.channel) if self.channel else day, "canal_origen")
+            self.last_calls.refresh(d)
+            return stats
         if name == "pagos":
-            calls = G.normalize_calls(f.bot, f.human, None, d)
-            rows = P.attribute_payments(f.payments, wh.read(DEBTS), wh.read(ASSIGNMENTS), calls, d, d, bounded=True)
+            stored = self.last_calls.last_day()
+            if stored is None or stored < d:  # the interactions of the day have not been loaded
+                self.last_calls.refresh(d)
+            rows = P.attribute_payments(f.payments, wh.read(DEBTS), wh.read(ASSIGNMENTS), self.last_calls.between(d, d), d, d, bounded=True)
             return wh.upsert(PAYMENTS, rows, ts, d)
         raise ValueError(f"unknown stage {name}")
 
-    def detected_files(self, name: str, d: dt.date, file_filter: str | None) -> str | None:
+    def detected_files(self, name: str, d: dt.date) -> str | None:
         """The files a stage found for ``d``, for its log message (a one-row aggregate)."""
         if name == "asignacion":
-            row = A.detect_assignment_files(self.feeds.calendar, d, file_filter).first()
+            row = A.detect_assignment_files(self.feeds.calendar, d).first()
         elif name == "deudas":
             row = D.detect_debt_files(self.feeds.debts, d).first()
         else:
@@ -157,7 +182,11 @@ class DailyLoad:
                 raise
             secs = round(time.time() - start, 3)
             msg = f"Carga {name} completada: {stats['new']} nuevos, {stats['updated']} actualizados"
-            detected = self.detected_files(name, d, file_filter)
+            if file_filter is not None and "receipt" in stats:
+                names = sorted(r.origen for r in stats["receipt"].collect())  # a row per file
+                detected = f"Filtro manual: {file_filter}. Archivos: {', '.join(names) or 'ninguno'}"
+            else:
+                detected = self.detected_files(name, d)
             if detected:
                 msg = f"{msg}. {detected}"
             self.wh.append_log([(_now(), name, d, "COMPLETADO", stats["processed"], secs, msg, params)])
@@ -194,6 +223,44 @@ def reload_interactions(
     return warehouse.replace_slice(INTERACTIONS, rows, d, keep, load_ts or dt.datetime.now().replace(microsecond=0))
 
 
+def reload_chosen(
+    spark: SparkSession, folder: str, warehouse: Warehouse, d: dt.date, assignment_files: str | None = None, debt_files: str | None = None,
+    channel: str | None = None, mode: str = "INCREMENTAL", load_ts: dt.datetime | None = None,
+) -> DataFrame:
+    """Reload assignment files, debt files and one call channel after a corrected delivery; return a receipt.
+
+    Files are chosen as in ``DailyLoad.stage``; without a filter those of ``d``
+    are loaded. ``channel`` is BOT, HUMANO or both (None or ''). All other files
+    and the other channel stay as stored. The receipt has one row per stage and
+    file or channel with the rows and customers merged, counted in the saved
+    batch. Running it again gives the same tables and receipt.
+    """
+    receipts = []
+    for stage, text in (("asignacion", assignment_files), ("deudas", debt_files), ("gestiones", None)):
+        load = DailyLoad(spark, folder, warehouse, load_ts, channel=channel)
+        result = load.run(d, [stage], mode, text)[0]
+        receipts.append(result["receipt"].select(F.lit(stage).alias("etapa"), "origen", "registros", "clientes"))
+    return receipts[0].unionByName(receipts[1]).unionByName(receipts[2])
+
+
+def manual_reload(
+    spark: SparkSession, folder: str, d: dt.date = PROCESS_DAY, assignment_files: str | None = None, debt_files: str | None = None,
+    channel: str | None = None, mode: str = "INCREMENTAL", load_ts: dt.datetime = LOAD_TS,
+) -> DataFrame:
+    """Load the assignments and debts of ``d`` into a warehouse, then what was chosen (see ``reload_chosen``)."""
+    wh = scratch_warehouse(spark)
+    run_day(spark, folder, wh, d, load_ts, STAGES[:2])
+    return reload_chosen(spark, folder, wh, d, assignment_files, debt_files, channel, mode, load_ts)
+
+
+def refresh_last_calls(spark: SparkSession, folder: str, d: dt.date = PROCESS_DAY) -> DataFrame:
+    """The stored last call of every customer up to ``d``: the table of the day before, brought up to date."""
+    store = DailyLoad(spark, folder, scratch_warehouse(spark)).last_calls
+    store.refresh(d - dt.timedelta(days=1))
+    store.refresh(d)
+    return store.as_of(d)
+
+
 def pending_stages(warehouse: Warehouse, d: dt.date) -> list[str]:
     """Stages of ``d`` still to run: from the first stage whose latest log row is not COMPLETADO."""
     log = warehouse.read(RUN_LOG).where(F.col("fecha_proceso") == lit_date(d))
@@ -227,33 +294,25 @@ def backfill(
     """
     f = Feeds(spark, folder)
     ts = load_ts or dt.datetime.now().replace(microsecond=0)
+    days = F.col("fecha_proceso").between(lit_date(start), lit_date(end))
     out = []
 
-    def last_batch_wins(batches: DataFrame, keys: Sequence[str], update: Sequence[str]) -> DataFrame:
-        first_cols = [c for c in batches.columns if c not in keys and c not in update and c != "fecha_proceso"]
-        g = batches.groupBy(*keys).agg(
-            F.min_by(F.struct(*first_cols), F.col("fecha_proceso")).alias("f"),
-            F.max_by(F.struct(*[c for c in update if c in batches.columns], "fecha_proceso"), F.col("fecha_proceso")).alias("l"),
-        )
-        return g.select(*keys, "f.*", "l.*")
-
     asg = A.assignment_batches(f.assignments, f.calendar, start, end)
-    asg = last_batch_wins(asg, ASSIGNMENTS.keys, ("estado_cartera", "saldo_dia"))
-    out.append({"stage": "asignacion", **warehouse.upsert(ASSIGNMENTS, asg, ts, F.col("fecha_proceso"))})
+    out.append({"stage": "asignacion", **warehouse.upsert(ASSIGNMENTS, loaded_in_order(asg, ASSIGNMENTS), ts, F.col("fecha_proceso"), days)})
 
     debts = D.debt_batches(f.debts, f.calendar, warehouse.read(ASSIGNMENTS), start, end)
-    debts = last_batch_wins(debts, DEBTS.keys, ("monto_exigible", "monto_gestionable", "monto_medible", "estado_deuda"))
-    out.append({"stage": "deudas", **warehouse.upsert(DEBTS, debts, ts, F.col("fecha_proceso"))})
+    out.append({"stage": "deudas", **warehouse.upsert(DEBTS, loaded_in_order(debts, DEBTS), ts, F.col("fecha_proceso"), days)})
 
     calls = G.normalize_calls(f.bot, f.human, start, end)
     rows = _interaction_rows(calls, f.calendar, warehouse.read(ASSIGNMENTS), warehouse.read(DEBTS))
-    out.append({"stage": "gestiones", **warehouse.upsert(INTERACTIONS, rows, ts, F.col("fecha_gestion"))})
+    out.append({"stage": "gestiones", **warehouse.upsert(INTERACTIONS, rows, ts, F.col("fecha_gestion"), days)})
 
-    calls = G.normalize_calls(f.bot, f.human, None, end)
+    last_calls = LastCalls(warehouse, lambda first, last: G.normalize_calls(f.bot, f.human, first, last))
+    last_calls.refresh(end, since=start)
     pays = P.attribute_payments(
-        f.payments, warehouse.read(DEBTS), warehouse.read(ASSIGNMENTS), calls, start, end, bounded=True
+        f.payments, warehouse.read(DEBTS), warehouse.read(ASSIGNMENTS), last_calls.between(start, end), start, end, bounded=True
     )
-    out.append({"stage": "pagos", **warehouse.upsert(PAYMENTS, pays, ts, F.col("fecha_pago"))})
+    out.append({"stage": "pagos", **warehouse.upsert(PAYMENTS, pays, ts, F.col("fecha_pago"), days)})
     return out
 
 

@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dunning.functions.columns import count_if, pct, ratio, money_sum
+from dunning.functions.columns import count_if, money_sum
 from dunning.operators import kpis as K
 from dunning.operators import payments as P
 from dunning.operators import reports as R
@@ -29,9 +29,14 @@ def attribute_payments(
     return Staging(spark, folder).attributed_payments(start, end)
 
 
-def stage_payments(spark: SparkSession, folder: str, start: dt.date = PROCESS_DAY, end: dt.date = PROCESS_DAY) -> DataFrame:
-    """The payment rows a load of [start, end] merges into the payment table."""
-    return Staging(spark, folder).attributed_payments(start, end).select(*STAGED_PAYMENT_COLUMNS)
+def stage_payments(
+    spark: SparkSession, folder: str, start: dt.date = PROCESS_DAY, end: dt.date = PROCESS_DAY, run_day: dt.date | None = None
+) -> DataFrame:
+    """The payment rows a load of [start, end] merges into the payment table.
+
+    A load on ``run_day`` sees the debts and assignments loaded by then; by default everything is loaded.
+    """
+    return Staging(spark, folder).attributed_payments(start, end, run_day).select(*STAGED_PAYMENT_COLUMNS)
 
 
 def payment_summary(spark: SparkSession, folder: str, start: dt.date = PERIOD_START, end: dt.date = PERIOD_END) -> DataFrame:
@@ -76,55 +81,15 @@ def recovery_cohorts(spark: SparkSession, folder: str, d: dt.date = AS_OF) -> Da
     return P.recovery_cohorts(st.debt_batches(None, d), st.feeds.payments, d)
 
 
-def customer_promises(st: Staging, start: dt.date | None, end: dt.date | None) -> DataFrame:
-    """Every promise made in [start, end], once, under the customer's own latest assignment.
-
-    Promises of customers without an assignment come under ``SIN_CARTERA``.
-    """
-    newest = F.struct((-F.unix_date("fecha_asignacion")).alias("o"), F.col("archivo").alias("file"), F.col("tipo_cartera").alias("type"))
-    own = st.assignments().groupBy(F.col("cod_luna").cast("string").alias("_cl")).agg(F.min(newest).alias("a"))
-    made = st.calls(start, end).where(F.col("es_compromiso")).withColumn("_cl", F.col("cod_luna").cast("string"))
-    return made.join(own, "_cl", "left").select(
-        "_cl", "fecha_compromiso", "monto_compromiso",
-        F.coalesce("a.file", F.lit("SIN_CARTERA")).alias("archivo_cartera"), F.coalesce("a.type", F.lit("SIN_CARTERA")).alias("tipo_cartera"),
-    )
-
-
 def recovery_kpis(spark: SparkSession, folder: str, start: dt.date | None = None, end: dt.date | None = None) -> DataFrame:
-    """Recovery, promise fulfilment and punctuality per portfolio type.
+    """Recovery, promise fulfilment and punctuality per portfolio type; all days by default.
 
-    recuperacion = paid / manageable debt amount; cumplimiento = promise
-    payments made while the promise was in force / promises made, each
-    promise under its customer's own portfolio; all days by default;
-    puntualidad = payments on the promised day / promises made. Each side is
-    aggregated per portfolio before the join, so only a few rows meet.
+    recuperacion = paid / manageable debt amount; cumplimiento = promises
+    with a payment while they were in force / promises made; puntualidad =
+    promises with a payment on the promised day / promises made.
     """
     st = Staging(spark, folder)
-    pays = st.attributed_payments(start, end).groupBy(F.col("cartera").alias("tipo_cartera")).agg(
-        money_sum("monto_pagado").alias("monto_pagado"),
-        F.count(F.lit(1)).cast("bigint").alias("pagos"),
-        count_if(F.col("pdp_estaba_vigente")).alias("pagos_pdp_vigente"),
-        count_if(F.col("pago_es_puntual")).alias("pagos_puntuales"),
-    )
-    debts = st.debt_batches(start, end).where(F.col("es_gestionable")).groupBy("tipo_cartera").agg(
-        money_sum("monto_gestionable").alias("monto_gestionable")
-    )
-    promises = customer_promises(st, start, end).groupBy("tipo_cartera").agg(F.count(F.lit(1)).alias("compromisos"))
-    out = pays.join(debts, "tipo_cartera", "full_outer").join(promises, "tipo_cartera", "full_outer")
-
-    def z(c: str) -> F.Column:
-        return F.coalesce(F.col(c), F.lit(0))
-
-    return out.select(
-        F.col("tipo_cartera").alias("cartera"),
-        F.round(z("monto_pagado").cast("double"), 2).alias("monto_pagado"),
-        F.round(z("monto_gestionable").cast("double"), 2).alias("monto_gestionable"),
-        z("pagos").cast("bigint").alias("pagos"),
-        z("compromisos").cast("bigint").alias("compromisos"),
-        F.round(ratio(z("monto_pagado"), F.col("monto_gestionable")) * 100, 2).alias("pct_recuperacion"),
-        pct(z("pagos_pdp_vigente"), F.col("compromisos")).alias("pct_cumplimiento_pdp"),
-        pct(z("pagos_puntuales"), F.col("compromisos")).alias("pct_puntualidad"),
-    ).orderBy("cartera")
+    return P.recovery_ratios(st.attributed_payments(start, end), st.debt_batches(start, end), st.calls(start, end), st.assignments())
 
 
 MANAGEABILITY_DIMS = ("tipo_cartera", "categoria_vencimiento", "tipo_medibilidad")
@@ -164,48 +129,9 @@ def manageability_report(
 
 
 def recovery_forecast(spark: SparkSession, folder: str, as_of: dt.date = AS_OF) -> DataFrame:
-    """Expected recovery per campaign: paid so far plus open promises weighted by past fulfilment.
-
-    fulfilment rate per portfolio type = promises honoured (a payment in
-    force for the promise) / promises whose grace period ended by ``as_of``;
-    open promises = promises not yet honoured whose grace period is still
-    running at ``as_of``. forecast = paid + open promised amount x rate.
-    """
+    """Expected recovery per campaign: paid so far plus open promises weighted by past fulfilment."""
     st = Staging(spark, folder)
-    pays = st.attributed_payments(None, as_of)
-    honoured = (
-        pays.where(F.col("pdp_estaba_vigente"))
-        .select(F.col("cod_luna").cast("string").alias("_cl"), "fecha_compromiso")
-        .distinct()
-        .withColumn("_paid", F.lit(True))
-    )
-    prom = customer_promises(st, None, as_of).join(honoured, ["_cl", "fecha_compromiso"], "left")
-    grace_end = F.date_add(F.col("fecha_compromiso"), P.PROMISE_GRACE_DAYS)
-    settled = grace_end <= F.lit(as_of)
-    paid = F.coalesce(F.col("_paid"), F.lit(False))
-    rates = prom.where(settled).groupBy("tipo_cartera").agg(
-        ratio(count_if(paid), F.count(F.lit(1))).alias("tasa_cumplimiento")
-    )
-    open_ = prom.where(~settled & ~paid).groupBy("archivo_cartera", "tipo_cartera").agg(
-        F.count(F.lit(1)).cast("bigint").alias("promesas_abiertas"),
-        money_sum(F.coalesce("monto_compromiso", F.lit(0.0))).alias("monto_promesas_abiertas"),
-    )
-    paid_by = pays.groupBy(
-        F.col("id_archivo_asignacion").alias("archivo_cartera"), F.col("cartera").alias("tipo_cartera")
-    ).agg(money_sum("monto_pagado").alias("monto_recuperado"))
-    out = paid_by.join(open_, ["archivo_cartera", "tipo_cartera"], "full_outer").join(
-        F.broadcast(rates), "tipo_cartera", "left"
-    )
-    rec = F.coalesce("monto_recuperado", F.lit(0.0))
-    op = F.coalesce("monto_promesas_abiertas", F.lit(0.0))
-    return out.where(F.col("archivo_cartera").isNotNull()).select(
-        "archivo_cartera", "tipo_cartera",
-        F.round(rec, 2).alias("monto_recuperado"),
-        F.coalesce("promesas_abiertas", F.lit(0)).cast("bigint").alias("promesas_abiertas"),
-        F.round(op, 2).alias("monto_promesas_abiertas"),
-        F.round("tasa_cumplimiento", 4).alias("tasa_cumplimiento"),
-        F.round(rec + op * F.coalesce("tasa_cumplimiento", F.lit(0.0)), 2).alias("monto_pronosticado"),
-    ).orderBy("archivo_cartera")
+    return P.recovery_forecast(st.attributed_payments(None, as_of), st.calls(None, as_of), st.assignments(), as_of)
 
 
 def _kpis(spark: SparkSession, folder: str, as_of: dt.date) -> DataFrame:

@@ -35,36 +35,54 @@ def test_normalisation_rules(spark):
     assert (h2.operador_final, h2.es_compromiso, h2.grupo_respuesta) == ("ASESOR_001", True, "COMPROMISO")
 
 
-def _ctx(spark, rows):
-    schema = ("cod_luna bigint, archivo_cartera string, fecha_gestion date, canal_origen string, secuencia_gestion bigint, "
-              "timestamp_gestion timestamp_ntz, weight_original bigint, monto_compromiso double")
-    return spark.createDataFrame(rows, schema)
-
-
-def test_best_call_ties(spark):
-    d = dt.date(2025, 6, 7)
+def test_best_call_ties_and_channel_figures(spark):
+    d, e = dt.date(2025, 6, 7), dt.date(2025, 6, 8)
     rows = [
-        (1, "C", d, "BOT", 1, TS(2025, 6, 7, 9), -50, None),
-        (1, "C", d, "BOT", 2, TS(2025, 6, 7, 10), -50, 5.0),
-        (1, "C", d, "HUMANO", 1, TS(2025, 6, 7, 9), 15, None),
-        (1, "C", d, "HUMANO", 2, TS(2025, 6, 7, 11), None, None),
+        (1, "C", d, "BOT", TS(2025, 6, 7, 9), -50, None), (1, "C", d, "BOT", TS(2025, 6, 7, 10), -50, 5.0),
+        (1, "C", d, "BOT", TS(2025, 6, 7, 11), -60, 1.0), (1, "C", e, "BOT", TS(2025, 6, 8, 8), 7, None),
+        (1, "C", d, "HUMANO", TS(2025, 6, 7, 9), 15, None), (1, "C", d, "HUMANO", TS(2025, 6, 7, 11), None, None),
     ]
-    df = _ctx(spark, rows)
-    all_ = {(r.canal_origen, r.secuencia_gestion): r for r in G.best_call_of_day(df, "all").collect()}
-    assert all_[("BOT", 1)].es_mejor_gestion_bot_dia and all_[("BOT", 2)].es_mejor_gestion_bot_dia
-    assert all_[("HUMANO", 1)].es_mejor_gestion_humano_dia and not all_[("HUMANO", 2)].es_mejor_gestion_humano_dia
-    assert all_[("BOT", 1)].es_primera_gestion_dia and all_[("HUMANO", 1)].es_primera_gestion_dia
-    first = {(r.canal_origen, r.secuencia_gestion): r for r in G.best_call_of_day(df, "first").collect()}
-    assert [k for k, r in first.items() if r.es_mejor_gestion_bot_dia] == [("BOT", 2)]  # larger promise wins the tie
-    assert [k for k, r in first.items() if r.es_primera_gestion_dia] == [("BOT", 1)]
-    assert not any(r.es_mejor_gestion_bot_dia for k, r in first.items() if k[0] == "HUMANO")
+    df = spark.createDataFrame(
+        rows, "cod_luna bigint, archivo_cartera string, fecha_gestion date, canal_origen string, timestamp_gestion timestamp_ntz, weight_original bigint, monto_compromiso double"
+    ).withColumn("es_compromiso", F.col("monto_compromiso").isNotNull()).withColumn("es_contacto_efectivo", F.lit(True))
+    key = lambda r: (r.fecha_gestion.day, r.canal_origen, r.secuencia_gestion)
+    every = {key(r): r for r in G.score_calls(df).collect()}
+    flagged = lambda out, c: sorted(k for k, r in out.items() if r[c])
+    assert flagged(every, "es_mejor_gestion_bot_dia") == [(7, "BOT", 1), (7, "BOT", 2), (8, "BOT", 1)]
+    assert flagged(every, "es_mejor_gestion_humano_dia") == [(7, "HUMANO", 1)]
+    assert flagged(every, "es_primera_gestion_dia") == [(7, "BOT", 1), (7, "HUMANO", 1), (8, "BOT", 1)]
+    assert [every[7, "BOT", i].weight_acumulado_mes_canal for i in (1, 2, 3)] + [every[8, "BOT", 1].weight_acumulado_mes_canal] == [-50, -100, -100, -93]
+    assert {
+        (r.gestiones_mes_canal, r.compromisos_mes_canal, r.contactos_efectivos_mes_canal, r.monto_compromisos_mes_canal, r.dias_gestionado_canal_mes, r.tasa_efectividad_canal_mes)
+        for r in every.values() if r.canal_origen == "BOT"
+    } == {(4, 2, 4, 6.0, 2, 150.0)}
+
+    first = {key(r): r for r in G.score_calls(df, ties="first").collect()}
+    assert flagged(first, "es_mejor_gestion_bot_dia") == [(7, "BOT", 2), (8, "BOT", 1)]  # the larger promise wins the tie
+    assert flagged(first, "es_primera_gestion_dia") == [(7, "BOT", 1), (8, "BOT", 1)]
+    assert [first[7, "BOT", i].weight_acumulado_mes_canal for i in (1, 2, 3)] == [0, -50, -50]
+
+
+def test_scoring_reads_the_call_log_twice_and_spreads_a_hot_customer(spark):
+    log = spark.range(30_000).selectExpr(
+        "IF(id % 3 = 0, 99999999, id % 500) AS cod_luna", "'C' AS archivo_cartera", "DATE'2025-06-07' AS fecha_gestion", "'BOT' AS canal_origen",
+        "TIMESTAMP_NTZ'2025-06-07 08:00:00' + make_dt_interval(0, 0, 0, id) AS timestamp_gestion", "id % 40 AS weight_original",
+        "CAST(NULL AS DOUBLE) AS monto_compromiso", "false AS es_compromiso", "true AS es_contacto_efectivo",
+    )
+    scored = G.score_calls(log)
+    assert scored._jdf.queryExecution().optimizedPlan().toString().count("Range (0, 30000") == 2
+    # Whatever takes all calls of a customer takes their sums by the minute instead.
+    slots = G._slots(log.withColumn("_minute", F.date_format("timestamp_gestion", "yyyy-MM-dd HH:mm")), F.struct(F.col("weight_original").alias("w")))
+    assert slots.where("cod_luna = 99999999").count() == 500
+    hot = scored.where("cod_luna = 99999999").agg(F.max("secuencia_gestion"), F.count_distinct("secuencia_gestion"), F.max("gestiones_mes_canal")).first()
+    assert tuple(hot) == (10_000, 10_000, 10_000)
 
 
 def test_sequence_is_unique_per_customer_day_channel(spark, small):
     from dunning.plans.context import Staging
 
     st = Staging(spark, small)
-    ctx = st.call_context(dt.date(2025, 6, 7), dt.date(2025, 6, 7))
+    ctx = st.scored_calls(dt.date(2025, 6, 7), dt.date(2025, 6, 7))
     dup = ctx.groupBy("cod_luna", "fecha_gestion", "canal_origen", "secuencia_gestion").count().where("count > 1")
     assert dup.count() == 0
     gaps = ctx.groupBy("cod_luna", "fecha_gestion", "canal_origen").agg(

@@ -62,11 +62,9 @@ def test_recovery_kpis_add_up(spark, small):
     for r in ap.groupBy("cartera").agg(F.count(F.lit(1)).alias("n"), F.sum("monto_pagado").alias("m")).collect():
         assert got[r.cartera].pagos == r.n
         assert abs(got[r.cartera].monto_pagado - round(r.m or 0.0, 2)) < 0.011
-    # Every promise counts once, whatever number of campaigns opened that day.
-    assert sum(k.compromisos for k in got.values()) == st.calls().where("es_compromiso").count()
-    for k in got.values():
-        if k.compromisos:
-            assert k.pct_puntualidad is None or 0 <= k.pct_puntualidad
+    # Every promise counts once, however often it was made and whatever number of campaigns opened that day.
+    assert sum(k.compromisos for k in got.values()) == st.calls().where("es_compromiso").select("cod_luna", "fecha_compromiso").distinct().count()
+    assert all(k.compromisos == 0 or 0 <= k.pct_puntualidad <= k.pct_cumplimiento_pdp <= 100 for k in got.values())
 
 
 def test_manageability_counts_assigned_customers(spark, small):
@@ -74,14 +72,3 @@ def test_manageability_counts_assigned_customers(spark, small):
     asg = Staging(spark, small).assignment_batches(dt.date(2025, 1, 1), dt.date(2025, 6, 30))
     for r in asg.groupBy("tipo_cartera").agg(F.countDistinct("cod_luna").alias("k")).collect():
         assert got[r.tipo_cartera].clientes_asignados == r.k
-
-
-def test_recovery_forecast_identity(spark, small):
-    rows = payments.recovery_forecast(spark, small).collect()
-    assert rows
-    for r in rows:
-        rate = r.tasa_cumplimiento or 0.0
-        # The rate is given with four digits, so it can be off by half of the last one.
-        off = 0.02 + 0.00005 * r.monto_promesas_abiertas
-        assert abs(r.monto_pronosticado - (r.monto_recuperado + r.monto_promesas_abiertas * rate)) < off
-        assert r.monto_pronosticado >= r.monto_recuperado - 0.01

@@ -157,3 +157,30 @@ def test_recovery_cohorts(spark):
         (a, "TEMPRANA", 2, 100.0, 15.0, 0.0, 21.0, 21.0, 140.0),
         (b, "OTRAS", 0, 50.0, 10.0, 5.0, 5.0, 10.0, 50.0), (b, "OTRAS", 1, 50.0, 10.0, 0.0, 5.0, 10.0, 50.0),
     ]
+
+
+def test_promises_count_once_in_ratios_and_forecast(spark):
+    day, d = D(2025, 6, 5), D(2025, 6, 20)
+    calls = [
+        _call(1, D(2025, 6, 1), promise_day=day, amount=40.0), _call(1, D(2025, 6, 2), promise_day=day, amount=50.0),  # one promise, paid in two documents
+        _call(2, D(2025, 6, 1), promise_day=day, amount=10.0),  # paid late, still in force
+        _call(3, D(2025, 6, 1), promise_day=day, amount=10.0),  # never paid
+        _call(4, D(2025, 6, 18), promise_day=D(2025, 6, 19), amount=60.0), _call(4, D(2025, 6, 19), promise_day=D(2025, 6, 19), amount=30.0),  # open
+        (5, D(2025, 6, 1), dt.datetime(2025, 6, 1), "BOT", "VOICEBOT", None, 99.0, True),  # names no day
+        _call(6, D(2025, 6, 1), promise_day=day, amount=10.0),  # without a campaign
+    ]
+    paid = [("A", 1, day, True, True, 20.0), ("B", 1, day, True, True, 30.0), ("C", 2, day, True, False, 5.0), ("E", 3, None, False, False, 1.0)]
+    paid = spark.createDataFrame(
+        [(doc, str(c), f, kept, on_day, m, "TEMPRANA", "X") for doc, c, f, kept, on_day, m in paid],
+        "nro_documento string, cod_luna string, fecha_compromiso date, pdp_estaba_vigente boolean, pago_es_puntual boolean, monto_pagado double, cartera string, id_archivo_asignacion string",
+    )
+    own = spark.createDataFrame([(str(c), "X", "TEMPRANA", D(2025, 6, 1)) for c in range(1, 6)], "cod_luna string, archivo string, tipo_cartera string, fecha_asignacion date")
+    debts = spark.createDataFrame([(True, "TEMPRANA", 112.0), (False, "TEMPRANA", 9.0)], "es_gestionable boolean, tipo_cartera string, monto_gestionable double")
+    calls = spark.createDataFrame(calls, CALL_SCHEMA)
+    assert [tuple(r) for r in P.recovery_ratios(paid, debts, calls, own).collect()] == [
+        ("SIN_CARTERA", 0.0, 0.0, 0, 1, None, 0.0, 0.0), ("TEMPRANA", 56.0, 112.0, 4, 5, 50.0, 40.0, 20.0),
+    ]
+    # Two of the three settled promises were kept.
+    assert [tuple(r) for r in P.recovery_forecast(paid, calls, own, d).collect()] == [
+        ("SIN_CARTERA", "SIN_CARTERA", 0.0, 0, 0, 0.0, 0.0, 0.0), ("X", "TEMPRANA", 56.0, 1, 1, 30.0, 0.6667, 76.0),
+    ]

@@ -5,7 +5,7 @@ import random
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from dunning.functions.windows import flag_extreme, positions_ranged, positions_split, running_sum_split
+from dunning.functions.windows import positions_ranged, positions_split, running_sum_split
 
 
 def _skewed(spark, n=3000):
@@ -44,9 +44,3 @@ def test_positions_ranged_equals_row_number(spark):
     want = df.withColumn("n", F.row_number().over(Window.partitionBy("g").orderBy(*order)))
     assert got.select("id", "n").exceptAll(want.select("id", "n")).count() == 0
     assert got.count() == df.count()
-
-
-def test_flag_extreme_ignores_nulls(spark):
-    df = spark.createDataFrame([(1, None), (1, 3.0), (1, 3.0), (2, None)], "g int, v double")
-    got = sorted((r.g, r.v or -1.0, r.f) for r in flag_extreme(df, ["g"], F.col("v"), "max", "f").collect())
-    assert got == [(1, -1.0, False), (1, 3.0, True), (1, 3.0, True), (2, -1.0, False)]
