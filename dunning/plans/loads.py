@@ -142,8 +142,10 @@ class DailyLoad:
             return wh.upsert(DEBTS, batch, ts, d, again, "archivo")
         if name == "gestiones":
             start = d.replace(day=1) if self.scope == "month" else d
-            calls = G.normalize_calls(f.bot, f.human, start, d, self.channel)
+            calls = G.normalize_calls(f.bot, f.human, start, d)
             rows = _interaction_rows(calls, f.calendar, wh.read(ASSIGNMENTS), wh.read(DEBTS), self.scope, self.ties)
+            if self.channel:  # chosen last, since the first call of a day is the first over both channels
+                rows = rows.where(F.col("canal_origen") == self.channel)
             stats = wh.upsert(INTERACTIONS, rows, ts, d, day & (F.col("canal_origen") == self.channel) if self.channel else day, "canal_origen")
             self.last_calls.refresh(d)
             return stats
