@@ -10,10 +10,10 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from dunning.functions.columns import day_range, lit_date, minute_of
+from dunning.functions.columns import day_range, lit_date, minute_of, money_parts, money_total
 from dunning.functions.joins import null_safe_join
 from dunning.functions.windows import positions_split
 
@@ -205,3 +205,34 @@ def detect_debt_files(raw: DataFrame, d: dt.date) -> DataFrame:
         F.when(F.size("files") > 0, F.array_join("files", ", ")).otherwise(empty).alias("archivos_detectados"),
         F.size("files").cast("bigint").alias("n_archivos"),
     )
+
+
+def debt_movements(debts: DataFrame, payments: DataFrame) -> DataFrame:
+    """Every snapshot of a debt document, what was paid until the next one, and the change that payments do not explain.
+
+    Of several snapshots of a document and day the latest loaded counts, then
+    the larger amount, then the smaller account. ``debts`` are dated as
+    ``dated_debts`` does it. Payments before a document's first snapshot
+    belong to none.
+    """
+    amount = F.col("monto_exigible")
+    latest = F.min(F.struct(
+        (F.lit("1970-01-01 00:00:00").cast("timestamp_ntz") - F.col("creado_el")).alias("earlier"), amount.isNull().alias("none"), (-amount).alias("less"),
+        F.col("cod_cuenta").isNull().alias("nobody"), "cod_cuenta", "monto_exigible",
+    ))
+    shots = debts.where(F.col("nro_documento").isNotNull()).groupBy("nro_documento", "fecha_deuda").agg(latest.alias("s"))
+    exact, large = money_parts("monto_cancelado")
+    paid = payments.where(F.col("nro_documento").isNotNull() & F.col("fecha_pago").isNotNull()).groupBy("nro_documento", F.col("fecha_pago").alias("_day")).agg(
+        F.sum(exact).alias("exact"), F.sum(large).alias("large")
+    )
+    # A document has at most two rows per day here; a payment stands after the snapshot of its day.
+    both = shots.select("nro_documento", F.col("fecha_deuda").alias("_day"), "fecha_deuda", "s").unionByName(paid, allowMissingColumns=True)
+    so_far = Window.partitionBy("nro_documento").orderBy("_day", F.col("fecha_deuda").isNull()).rowsBetween(Window.unboundedPreceding, 0)
+    both = both.withColumn("fecha_deuda", F.last("fecha_deuda", ignorenulls=True).over(so_far)).where(F.col("fecha_deuda").isNotNull())
+    rows = both.groupBy("nro_documento", "fecha_deuda").agg(F.max("s").alias("s"), money_total(F.sum("exact"), F.sum("large")).alias("p"))
+    following = F.lead(F.struct("fecha_deuda", "s.monto_exigible")).over(Window.partitionBy("nro_documento").orderBy("fecha_deuda"))
+    rows = rows.select("nro_documento", "fecha_deuda", "s.cod_cuenta", "s.monto_exigible", F.coalesce("p", F.lit(0.0)).alias("monto_pagado"), following.alias("n"))
+    return rows.select(
+        "nro_documento", "fecha_deuda", "cod_cuenta", "monto_exigible", "monto_pagado", F.col("n.fecha_deuda").alias("fecha_siguiente"),
+        F.col("n.monto_exigible").alias("monto_siguiente"), (F.col("n.monto_exigible") - (amount - F.col("monto_pagado"))).alias("ajuste"),
+    )

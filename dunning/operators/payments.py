@@ -232,6 +232,18 @@ def unloaded_payments(raw: DataFrame, debts: DataFrame, assignments: DataFrame)
     )
 
 
+def unpaid_promises(calls: DataFrame, payments: DataFrame, d: dt.date) -> DataFrame:
+    """The promises open on ``d`` as ``open_promises`` has them: one row per customer and promised day, with the latest call ``c``."""
+    day = lit_date(d)
+    grace_end = F.date_add("fecha_compromiso", PROMISE_GRACE_DAYS)
+    made = calls.where(F.col("es_compromiso") & (F.col("fecha_gestion") <= day) & (grace_end >= day))
+    made = made.groupBy(F.col("cod_luna").cast("string").alias("cod_luna"), "fecha_compromiso").agg(
+        F.max(F.struct("timestamp_gestion", "monto_compromiso", "fecha_gestion")).alias("c")
+    )
+    paid = payments.where((F.col("monto_pagado") > 0) & (F.col("fecha_pago") <= day)).groupBy("cod_luna").agg(F.max("fecha_pago").alias("_paid"))
+    return made.join(paid, "cod_luna", "left").where(F.col("_paid").isNull() | (F.col("_paid") < F.col("c.fecha_gestion")))
+
+
 def open_promises(calls: DataFrame, payments: DataFrame, assignments: DataFrame, d: dt.date) -> DataFrame:
     """Promises still open on ``d``, per portfolio, due bucket and days left in the grace period.
 
@@ -242,14 +254,9 @@ def open_promises(calls: DataFrame, payments: DataFrame, assignments: DataFrame,
     """
     day = lit_date(d)
     grace_end = F.date_add("fecha_compromiso", PROMISE_GRACE_DAYS)
-    made = calls.where(F.col("es_compromiso") & (F.col("fecha_gestion") <= day) & (grace_end >= day))
-    made = made.groupBy(F.col("cod_luna").cast("string").alias("cod_luna"), "fecha_compromiso").agg(
-        F.max(F.struct("timestamp_gestion", "monto_compromiso", "fecha_gestion")).alias("c")
-    )
-    paid = payments.where((F.col("monto_pagado") > 0) & (F.col("fecha_pago") <= day)).groupBy("cod_luna").agg(F.max("fecha_pago").alias("_paid"))
+    still = unpaid_promises(calls, payments, d)
     newest = F.struct((-F.unix_date("fecha_asignacion")).alias("o"), "archivo", "cod_cuenta", "tipo_cartera", "fecha_vencimiento")
     own = assignments.where(F.col("fecha_asignacion") <= day).groupBy("cod_luna").agg(F.min(newest).alias("a"))
-    still = made.join(paid, "cod_luna", "left").where(F.col("_paid").isNull() | (F.col("_paid") < F.col("c.fecha_gestion")))
     days = F.datediff("a.fecha_vencimiento", "c.fecha_gestion")
     bucket = F.when(days <= 0, "VENCIDO").otherwise(F.coalesce(due_bucket(days)[0], F.lit("MAS_25D")))
     return still.join(own, "cod_luna", "left").groupBy(
@@ -299,6 +306,50 @@ def recovery_cohorts(debts: DataFrame, raw: DataFrame, d: dt.date) -> DataFrame:
     )
 
 
+def settled_promises(calls: DataFrame, payments: DataFrame, d: dt.date) -> DataFrame:
+    """Every promise made by ``d``: who took it, what was promised and paid, and whether it was kept.
+
+    A customer's calls that promise the same day are one promise, as the
+    latest call has it; so are those that name no day. A payment counts for the
+    promise with the earliest day among those in force when it was made.
+    ``payments`` has the customer of each payment, as ``payment_context``
+    finds it. ``estado`` is SIN_FECHA, CUMPLIDO, CUMPLIDO_TARDE, ABIERTO,
+    PARCIAL or INCUMPLIDO.
+    """
+    day, due = lit_date(d), F.col("fecha_compromiso")
+    earlier = (F.lit("1970-01-01 00:00:00").cast("timestamp_ntz") - F.col("timestamp_gestion")).alias("earlier")
+    amount = F.col("monto_compromiso")
+    latest = F.min(F.struct(
+        earlier, amount.isNull().alias("none"), (-amount).alias("less"), "canal_origen", F.col("operador_final").isNull().alias("nobody"), "operador_final",
+        "fecha_gestion", "monto_compromiso",
+    ))
+    made = calls.where(F.col("es_compromiso") & (F.col("fecha_gestion") <= day)).groupBy("cod_luna", "fecha_compromiso").agg(latest.alias("c"))
+    made = made.select("cod_luna", "fecha_compromiso", "c.fecha_gestion", "c.canal_origen", "c.operador_final", "c.monto_compromiso")
+
+    # Both sides have at most a row per customer and day, however many calls and payments there are.
+    daily = payments.where((F.col("monto_pagado") > 0) & (F.col("fecha_pago") <= day)).groupBy(F.col("cod_luna").alias("_cl"), "fecha_pago").agg(
+        money_sum("monto_pagado").alias("m")
+    )
+    dated = made.where(due.isNotNull()).select("cod_luna", F.col("cod_luna").cast("string").alias("_cl"), "fecha_compromiso", "fecha_gestion")
+    counted = daily.join(dated, "_cl").where(F.col("fecha_pago").between(F.col("fecha_gestion"), F.date_add(due, PROMISE_GRACE_DAYS)))
+    counted = counted.groupBy("cod_luna", "fecha_pago", "m").agg(F.min("fecha_compromiso").alias("fecha_compromiso"))
+    paid = counted.groupBy("cod_luna", "fecha_compromiso").agg(
+        money_sum("m").alias("monto_pagado"), money_sum(F.when(F.col("fecha_pago") <= due, F.col("m"))).alias("en_plazo")
+    )
+
+    def met(total: str) -> Column:
+        return F.col(total).isNotNull() & (amount.isNull() | (F.round(total, 2) >= F.round(amount, 2)))
+
+    state = (
+        F.when(due.isNull(), "SIN_FECHA").when(met("en_plazo"), "CUMPLIDO").when(met("monto_pagado"), "CUMPLIDO_TARDE")
+        .when(F.date_add(due, PROMISE_GRACE_DAYS) >= day, "ABIERTO").when(F.col("monto_pagado").isNotNull(), "PARCIAL").otherwise("INCUMPLIDO")
+    )
+    return made.join(paid, ["cod_luna", "fecha_compromiso"], "left").select(
+        "cod_luna", "fecha_compromiso", "fecha_gestion", "canal_origen", "operador_final", "monto_compromiso",
+        F.coalesce("monto_pagado", F.lit(0.0)).alias("monto_pagado"), state.alias("estado"),
+    )
+
+
 def customer_promises(calls: DataFrame, payments: DataFrame, assignments: DataFrame) -> DataFrame:
     """Every promise once, with its amount, whether it was kept and on the day, and the customer's latest campaign.
 

@@ -109,3 +109,9 @@ def manageable_not_measurable(spark: SparkSession, folder: str, d: dt.date = PRO
 def malformed_debt_files(spark: SparkSession, folder: str, d: dt.date = PROCESS_DAY) -> DataFrame:
     return R.malformed_debt_files(Staging(spark, folder).debt_batch(d))
 
+
+
+def debt_movements(spark: SparkSession, folder: str) -> DataFrame:
+    """Every debt document from snapshot to snapshot, with its payments and the change they do not explain."""
+    st = Staging(spark, folder)
+    return D.debt_movements(st.dated_debts(), st.feeds.payments)

@@ -75,6 +75,13 @@ def promise_followup(spark: SparkSession, folder: str, d: dt.date = PROCESS_DAY)
     return P.open_promises(st.calls(None, d), paid, st.assignments(d), d)
 
 
+def promise_settlement(spark: SparkSession, folder: str, d: dt.date = AS_OF) -> DataFrame:
+    """Every promise made by ``d``, with what was paid for it and whether it was kept."""
+    st = Staging(spark, folder)
+    paid = P.payment_context(P.select_payments(st.feeds.payments, None, d), st.dated_debts(), st.assignments())
+    return P.settled_promises(st.calls(None, d), paid, d)
+
+
 def recovery_cohorts(spark: SparkSession, folder: str, d: dt.date = AS_OF) -> DataFrame:
     """Weekly recovery curve of every campaign opening up to ``d``, against the recovery target."""
     st = Staging(spark, folder)

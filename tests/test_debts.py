@@ -78,3 +78,18 @@ def test_campaign_rule_keeps_measurable_within_manageable(spark, small):
     out = D.campaign_measurability(st.debt_batch(d), st.assignments(d))
     assert out.where("es_medible AND NOT es_gestionable").count() == 0
     assert out.where("tiene_asignacion AND NOT es_gestionable").count() == 0
+
+
+def test_debt_movements_take_every_payment_once(spark):
+    shots = [
+        ("P", 1, "b", 100.0, 8), ("P", 1, "a", 100.0, 8), ("P", 1, "a", 999.0, 7), ("P", 5, "a", 70.0, 8), ("P", 9, "a", None, 8),  # latest load, then account
+        ("Q", 2, "c", 5.0, 8), (None, 2, "c", 5.0, 8),
+    ]
+    rows = [(n, dt.date(2025, 6, day), account, m, dt.datetime(2025, 6, day, hour)) for n, day, account, m, hour in shots]
+    debts = spark.createDataFrame(rows, "nro_documento string, fecha_deuda date, cod_cuenta string, monto_exigible double, creado_el timestamp_ntz")
+    paid = [("P", 1, 10.0), ("P", 4, 10.0), ("P", 4, 10.0), ("P", 5, None), ("P", 30, 2.0), ("Q", 1, 3.0), ("R", 1, 3.0)]  # one of Q comes before its first snapshot
+    payments = spark.createDataFrame([(n, dt.date(2025, 6, day), m) for n, day, m in paid], "nro_documento string, fecha_pago date, monto_cancelado double")
+    assert sorted(map(tuple, D.debt_movements(debts, payments).collect())) == [
+        ("P", dt.date(2025, 6, 1), "a", 100.0, 30.0, dt.date(2025, 6, 5), 70.0, 0.0), ("P", dt.date(2025, 6, 5), "a", 70.0, 0.0, dt.date(2025, 6, 9), None, None),
+        ("P", dt.date(2025, 6, 9), "a", None, 2.0, None, None, None), ("Q", dt.date(2025, 6, 2), "c", 5.0, 0.0, None, None, None),
+    ]

@@ -184,3 +184,22 @@ def test_promises_count_once_in_ratios_and_forecast(spark):
     assert [tuple(r) for r in P.recovery_forecast(paid, calls, own, d).collect()] == [
         ("SIN_CARTERA", "SIN_CARTERA", 0.0, 0, 0, 0.0, 0.0, 0.0), ("X", "TEMPRANA", 56.0, 1, 1, 30.0, 0.6667, 76.0),
     ]
+
+
+def test_promises_are_settled_once_by_the_payments_in_force(spark):
+    d = D(2025, 6, 20)
+    calls = [
+        _call(1, D(2025, 6, 1), promise_day=D(2025, 6, 5), amount=90.0), _call(1, D(2025, 6, 2), canal="HUMANO", promise_day=D(2025, 6, 5), amount=30.1),
+        _call(1, D(2025, 6, 3), promise_day=D(2025, 6, 8), amount=10.0),  # later day: takes only what the first cannot
+        _call(2, D(2025, 6, 1), promise_day=D(2025, 6, 3)), _call(3, D(2025, 6, 1), promise_day=D(2025, 6, 3), amount=50.0),
+        _call(4, D(2025, 6, 1), promise_day=D(2025, 6, 13), amount=5.0), _call(5, D(2025, 6, 1), promise_day=D(2025, 6, 12), amount=5.0),
+        _call(6, D(2025, 6, 21), promise_day=D(2025, 6, 22)), _call(8, D(2025, 6, 1)),
+        (7, D(2025, 6, 1), dt.datetime(2025, 6, 1), "BOT", "VOICEBOT", None, 5.0, True),
+    ]
+    pays = [("A", 4, 10.0, "1"), ("B", 5, 20.1, "1"), ("C", 13, 4.0, "1"), ("D", 10, 0.01, "2"), ("E", 10, 49.0, "3"), ("E", 11, 49.0, "3"), ("F", 2, 5.0, "7"), ("G", 1, 0.0, "5")]
+    payments = spark.createDataFrame([(n, D(2025, 6, day), m, c) for n, day, m, c in pays], PAY_SCHEMA)
+    out = P.settled_promises(spark.createDataFrame(calls, CALL_SCHEMA), payments, d).collect()
+    assert sorted((r.cod_luna, r.fecha_compromiso and r.fecha_compromiso.day, r.canal_origen, r.monto_pagado, r.estado) for r in out) == [
+        (1, 5, "HUMANO", 30.1, "CUMPLIDO"), (1, 8, "BOT", 4.0, "PARCIAL"), (2, 3, "BOT", 0.01, "CUMPLIDO_TARDE"), (3, 3, "BOT", 49.0, "PARCIAL"),
+        (4, 13, "BOT", 0.0, "ABIERTO"), (5, 12, "BOT", 0.0, "INCUMPLIDO"), (7, None, "BOT", 0.0, "SIN_FECHA"),
+    ]
