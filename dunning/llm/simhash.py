@@ -98,12 +98,24 @@ def _with_company(fps: DataFrame, max_bits: int, blocks: int) -> DataFrame:
                  (F.shiftrightunsigned(half(1 - i), width * b).bitwiseAND((1 << width) - 1) if blocks > 1 else F.lit(0)).cast("bigint").alias("block"))
         for i in (0, 1) for b in range(blocks)
     ]))
-    halves = fps.select("_fp", sides.alias("h")).select("_fp", "h.*")
+    # Dealt out first, because few fingerprints become many values.
+    tasks = int(fps.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    halves = fps.repartition(tasks, "_fp").select("_fp", sides.alias("h")).select("_fp", "h.*")
     near = halves.select("*", F.explode(_around(F.col("half"), max_bits // 2, 32)).alias("mask"))
     near = near.select("_fp", "side", "block", F.col("half").bitwiseXOR(F.col("mask")).alias("half"))
     keys = ["side", "block", "half"]
     shared = cut_lineage(near.groupBy(*keys).agg(F.count("*").alias("n")).where("n > 1").select(*keys))
-    return cut_lineage(near.join(shared, keys).select("_fp").distinct())
+    return cut_lineage(_at_values(near, shared, keys))
+
+
+def _at_values(near: DataFrame, values: DataFrame, keys: list[str]) -> DataFrame:
+    """The fingerprints of ``near`` that have one of the ``values``.
+
+    Spark judges the size of ``near`` by the few fingerprints that its values
+    are made from, and would send them all through the driver to broadcast
+    them; the hint keeps them on the executors.
+    """
+    return near.hint("merge").join(values, keys).select("_fp").distinct()
 
 
 def near_links(fps: DataFrame, max_bits: int) -> DataFrame:
@@ -140,7 +152,7 @@ def near_duplicates(
     Texts without words have fingerprint 0 and link like any other.
     """
     prints = cut_lineage(fingerprints(docs, words, doc_id, text))
-    distinct = prints.groupBy("_fp").agg(F.min(own_id()).alias("_least"))
+    distinct = cut_lineage(prints.groupBy("_fp").agg(F.min(own_id()).alias("_least")))
     roots = connected_components(near_links(distinct.select("_fp"), max_bits))
     rooted = distinct.join(roots, distinct["_fp"] == roots["node"], "left").select(
         "_fp", "_least", F.coalesce("root", "_fp").alias("_root")

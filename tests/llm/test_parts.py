@@ -5,6 +5,8 @@ from itertools import product
 
 import brute
 import numpy as np
+from pyspark.sql import functions as F
+
 from dunning.llm import license_rules, sharding
 from dunning.llm.language_id import fit_languages, identify
 from dunning.llm.licenses import scan_licenses
@@ -12,7 +14,7 @@ from dunning.llm.line_dedup import drop_repeated_lines
 from dunning.llm.nearest import nearest_neighbours, usable_vectors
 from dunning.llm.packing import PackingPlan
 from dunning.llm.pieces import Pieces
-from dunning.llm.simhash import near_links
+from dunning.llm.simhash import _at_values, near_links
 from dunning.llm.components import connected_components
 from dunning.llm.url_reputation import filter_urls
 from dunning.llm.vector_codes import exact_products
@@ -163,3 +165,12 @@ def test_products_of_large_numbers_are_exact():
     for bits in (3, 20, 27, 29):
         a, b = ([[r.randrange(-(1 << bits), 1 << bits) for _ in range(16)] for _ in range(n)] for n in (5, 7))
         assert exact_products(np.array(a), np.array(b)).tolist() == [[sum(x * y for x, y in zip(u, v)) for v in b] for u in a]
+
+
+def test_values_around_few_fingerprints_are_not_broadcast(spark):
+    fps = spark.range(20_000).select(F.col("id").alias("_fp")).distinct()  # made up for the test
+    near = fps.select("_fp", F.explode(F.sequence(F.lit(0), F.lit(49))).alias("value"))
+    found = _at_values(near, spark.range(60).select(F.col("id").cast("int").alias("value")).distinct(), ["value"])
+    assert found.count() == 20_000
+    found.collect()
+    assert "BroadcastHashJoin" not in found._jdf.queryExecution().executedPlan().toString()
