@@ -70,7 +70,7 @@ pctx AS (
     k.fecha_compromiso AS k_fc, k.monto_compromiso AS k_monto, k.es_compromiso AS k_prom,
     row_number() OVER (PARTITION BY x.nro_documento, x.fecha_pago ORDER BY k.timestamp_gestion DESC NULLS LAST,
       CASE WHEN k.canal_origen = 'BOT' THEN 0 ELSE 1 END, k.monto_compromiso DESC NULLS LAST, k.es_compromiso DESC NULLS LAST,
-      k.fecha_compromiso DESC NULLS LAST, k.operador_final DESC NULLS LAST) AS rn
+      k.fecha_compromiso DESC NULLS LAST, k.operador_final) AS rn
     FROM pctx x LEFT JOIN calls k ON k.cod_luna = CAST(x.cod_luna AS BIGINT) AND k.fecha_gestion <= x.fecha_pago) WHERE rn = 1
 ), flags AS (
   SELECT *, coalesce(k_prom, false) AS es_pago_con_pdp, k_dia IS NOT NULL AS tiene_gestion_previa,
