@@ -1,10 +1,12 @@
 """Every ready-made job plans without Python UDFs, cartesian products or nested-loop joins."""
 
 import inspect
+import re
 
 import pytest
 
 from dunning.plans import calendar, calls, debts, payments, quality
+from dunning.plans.context import Staging
 
 MODULES = (calendar, calls, debts, payments, quality)
 JOBS = {
@@ -28,3 +30,20 @@ def test_calendar_scan_prunes_columns_and_pushes_filters(spark, small):
     df = calls.channel_activity_span(spark, small)
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [IsNotNull(date), GreaterThanOrEqual(date" in plan
+
+
+def test_context_joins_shuffle_the_calls_by_customer_and_day_only(spark, small):
+    key = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "-1")
+    try:
+        plan = Staging(spark, small).call_context()._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set(key, before)
+    assert re.search(r"hashpartitioning\(_cl#\d+, fecha_gestion#\d+, \d+\)", plan)
+    assert not re.search(r"hashpartitioning\(_cl#\d+, fecha_gestion#\d+, archivo_cartera", plan)
+
+
+def test_quality_checks_do_not_read_the_call_history_again(spark, small):
+    plan = quality.quality_summary(spark, small)._jdf.queryExecution().executedPlan().toString()
+    assert "FileScan" not in plan
