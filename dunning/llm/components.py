@@ -5,13 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dunning.functions.joins import spread
 from dunning.functions.lineage import cut_lineage
 
 
 def _hung_on_least(links: DataFrame) -> DataFrame:
     """From links (u, v): every v, and u itself, linked to the least node among u and its v."""
     least = links.groupBy("u").agg(F.least(F.col("u"), F.min("v")).alias("m"))
-    joined = links.join(least, "u")
+    joined = links.join(spread(least), "u")
     return joined.select(F.col("v").alias("u"), F.col("m").alias("v")).union(least.select("u", F.col("m").alias("v")))
 
 
@@ -35,5 +36,5 @@ def connected_components(links: DataFrame) -> DataFrame:
         both = links.union(links.select(F.col("v").alias("u"), F.col("u").alias("v")))
         # Saved, so that Spark can spread a node with very many neighbours over several tasks of the join.
         least = cut_lineage(both.groupBy("u").agg(F.least(F.col("u"), F.min("v")).alias("m")))
-        larger = both.where("v > u").join(least, "u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
+        larger = both.where("v > u").join(spread(least), "u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
         links = cut_lineage(_hung_on_least(larger).where("u <> v").distinct())

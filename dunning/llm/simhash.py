@@ -18,6 +18,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from dunning.functions.joins import spread
 from dunning.functions.lineage import cut_lineage
 from dunning.llm.components import connected_components
 from dunning.llm.rows import KEY, keyed, own_id, packed
@@ -115,7 +116,7 @@ def _at_values(near: DataFrame, values: DataFrame, keys: list[str]) -> DataFrame
     are made from, and would send them all through the driver to broadcast
     them; the hint keeps them on the executors.
     """
-    return near.hint("merge").join(values, keys).select("_fp").distinct()
+    return spread(near).join(values, keys).select("_fp").distinct()
 
 
 def near_links(fps: DataFrame, max_bits: int) -> DataFrame:
@@ -154,11 +155,12 @@ def near_duplicates(
     prints = cut_lineage(fingerprints(docs, words, doc_id, text))
     distinct = cut_lineage(prints.groupBy("_fp").agg(F.min(own_id()).alias("_least")))
     roots = connected_components(near_links(distinct.select("_fp"), max_bits))
-    rooted = distinct.join(roots, distinct["_fp"] == roots["node"], "left").select(
+    rooted = distinct.join(spread(roots), distinct["_fp"] == roots["node"], "left").select(
         "_fp", "_least", F.coalesce("root", "_fp").alias("_root")
     )
     groups = rooted.groupBy("_root").agg(F.min("_least").alias("_group"))
-    return prints.join(rooted.join(groups, "_root").select("_fp", "_root", "_group"), "_fp").select(*KEY, "_fp", "_root", "_group")
+    grouped = rooted.join(spread(groups), "_root").select("_fp", "_root", "_group")
+    return prints.join(spread(grouped), "_fp").select(*KEY, "_fp", "_root", "_group")
 
 
 def one_per_group(
@@ -168,5 +170,5 @@ def one_per_group(
     found = near_duplicates(docs, words, max_bits, doc_id, text)
     chosen = found.groupBy("_root").agg(F.min(F.struct(*KEY)).alias("k")).select("k.*").distinct()
     # Exact repeats of a chosen row share its key; the first of them stands for all.
-    rows = packed(docs, doc_id, text).join(chosen, KEY)
+    rows = packed(docs, doc_id, text).join(spread(chosen), KEY)
     return rows.groupBy(*KEY).agg(F.first("_row").alias("_row")).select("_row.*")

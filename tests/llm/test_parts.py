@@ -14,7 +14,7 @@ from dunning.llm.line_dedup import drop_repeated_lines
 from dunning.llm.nearest import nearest_neighbours, usable_vectors
 from dunning.llm.packing import PackingPlan
 from dunning.llm.pieces import Pieces
-from dunning.llm.simhash import _at_values, near_links
+from dunning.llm.simhash import _at_values, near_links, one_per_group
 from dunning.llm.components import connected_components
 from dunning.llm.url_reputation import filter_urls
 from dunning.llm.vector_codes import exact_products
@@ -174,3 +174,10 @@ def test_values_around_few_fingerprints_are_not_broadcast(spark):
     assert found.count() == 20_000
     found.collect()
     assert "BroadcastHashJoin" not in found._jdf.queryExecution().executedPlan().toString()
+
+
+def test_near_copies_are_joined_without_the_driver(spark):
+    docs = spark.range(400).select(F.col("id").alias("doc_id"), F.concat(F.lit("made up for the test "), F.col("id") % 300).alias("text"))
+    found = one_per_group(docs)
+    assert 1 <= len(found.collect()) <= 300
+    assert "BroadcastHashJoin" not in found._jdf.queryExecution().executedPlan().toString()
