@@ -7,6 +7,7 @@ import pytest
 
 from dunning.plans import calendar, calls, debts, payments, quality
 from dunning.plans.context import Staging
+from dunning.plans.defaults import PROCESS_DAY
 
 MODULES = (calendar, calls, debts, payments, quality)
 JOBS = {
@@ -47,3 +48,15 @@ def test_context_joins_shuffle_the_calls_by_customer_and_day_only(spark, small):
 def test_quality_checks_do_not_read_the_call_history_again(spark, small):
     plan = quality.quality_summary(spark, small)._jdf.queryExecution().executedPlan().toString()
     assert "FileScan" not in plan
+
+
+def _plan(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_the_assignment_table_is_shuffled_once(spark, small):
+    assert _plan(Staging(spark, small).assignments()).count("Exchange hashpartitioning") == 1
+
+
+def test_payments_of_a_day_leave_out_calls_of_other_customers(spark, small):
+    assert re.search(r"BroadcastHashJoin .*LeftSemi", _plan(Staging(spark, small).attributed_payments(PROCESS_DAY, PROCESS_DAY)))
