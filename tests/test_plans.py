@@ -60,3 +60,7 @@ def test_the_assignment_table_is_shuffled_once(spark, small):
 
 def test_payments_of_a_day_leave_out_calls_of_other_customers(spark, small):
     assert re.search(r"BroadcastHashJoin .*LeftSemi", _plan(Staging(spark, small).attributed_payments(PROCESS_DAY, PROCESS_DAY)))
+
+
+def test_the_manageability_report_numbers_no_rows(spark, small):
+    assert "_split" not in _plan(payments.manageability_report(spark, small))
