@@ -64,3 +64,8 @@ def test_payments_of_a_day_leave_out_calls_of_other_customers(spark, small):
 
 def test_the_manageability_report_numbers_no_rows(spark, small):
     assert "_split" not in _plan(payments.manageability_report(spark, small))
+
+
+def test_recovery_kpis_attribute_payments_once(spark, small):
+    # What is left to read is the calls with promises.
+    assert len(re.findall(r"FileScan parquet .*gestiones_bot", _plan(payments.recovery_kpis(spark, small)))) == 1
