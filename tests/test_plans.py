@@ -69,3 +69,7 @@ def test_the_manageability_report_numbers_no_rows(spark, small):
 def test_recovery_kpis_attribute_payments_once(spark, small):
     # What is left to read is the calls with promises.
     assert len(re.findall(r"FileScan parquet .*gestiones_bot", _plan(payments.recovery_kpis(spark, small)))) == 1
+
+
+def test_the_dashboard_reads_calls_of_opening_days_only(spark, small):
+    assert not re.search(r"Join \[fecha_gestion#\d+\], \[fecha_gestion#\d+\], LeftOuter", _plan(payments.kpi_slice(spark, small)))
