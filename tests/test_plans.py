@@ -73,3 +73,8 @@ def test_recovery_kpis_attribute_payments_once(spark, small):
 
 def test_the_dashboard_reads_calls_of_opening_days_only(spark, small):
     assert not re.search(r"Join \[fecha_gestion#\d+\], \[fecha_gestion#\d+\], LeftOuter", _plan(payments.kpi_slice(spark, small)))
+
+
+def test_calls_are_added_up_in_as_many_tasks_as_set(spark, small):
+    plan = _plan(Staging(spark, small).scored_calls(PROCESS_DAY, PROCESS_DAY, context=False))
+    assert "REPARTITION_BY_NUM" in plan and "REPARTITION_BY_COL" not in plan
